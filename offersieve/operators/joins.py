@@ -1,0 +1,21 @@
+"""Join helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest configuration table (deny list, header aliases) that is shipped to
+# every task as a broadcast; beyond it the join falls back to a shuffle join.
+CONFIG_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = CONFIG_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast for ``df`` only after checking it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    unhinted, so Spark plans a shuffle join (and AQE may still broadcast it if
+    its runtime size turns out small).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
