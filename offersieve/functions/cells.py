@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 # en quad..hair space, line and paragraph separators, narrow no-break space,
 # medium mathematical space and ideographic space.
 WHITE_SPACE = (
-    "\\t\\n\\x0B\\f\\r \\u0085\\u00A0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 _WS_CLASS = f"[{WHITE_SPACE}]"
-_EDGE_WS = f"^{_WS_CLASS}+|{_WS_CLASS}+$"
 
 # Hebrew letters alef..tav, the range that marks a right-to-left description.
 HEBREW_FIRST = 0x05D0
@@ -35,8 +35,12 @@ FIELDS = ("barcode", "description", "price", "qty", "brand")
 
 
 def utrim(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (no-break space included)."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (no-break space included).
+
+    ``btrim`` with an explicit character set: a plain scan from both ends,
+    no regular expression.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
-from .joins import broadcast_if_small
 
 
 def load_catalog(catalog_entries: DataFrame) -> DataFrame:
@@ -39,12 +38,17 @@ def load_restrictions(brand_restrictions: DataFrame) -> DataFrame:
 
 
 def deny_list(brand_restrictions: DataFrame, allowed_brands: Iterable[str] = ()) -> DataFrame:
-    """Restricted brands minus the exceptions, normalized alike; broadcast when small."""
+    """Restricted brands minus the exceptions, normalized alike.
+
+    No broadcast hint: the deny list is joined as any other side, so Spark
+    broadcasts it only while its estimated (and, under AQE, measured) size
+    stays below the broadcast threshold, and shuffles otherwise.
+    """
     deny = load_restrictions(brand_restrictions)
     allowed = sorted({b.strip().lower() for b in allowed_brands if b and b.strip()})
     if allowed:
         deny = deny.where(~F.col("brand").isin(*allowed))
-    return broadcast_if_small(deny)
+    return deny
 
 
 def load_code_lookups(code_lookups: DataFrame) -> DataFrame:

@@ -4,15 +4,19 @@ Supplier sheets name their columns in many languages and spellings. Each
 header position of each registered file gets a role: one of ``barcode``,
 ``description``, ``price``, ``qty``, ``brand``, or ``extra`` for a column that
 passes through to the report, or ``ignored`` for a repeated extra name.
+
+A file's header row is one array, so roles are computed per file with array
+expressions in a single projection: no shuffle, no window. The alias table
+is small fixed configuration; it becomes one map value through a scalar
+subquery and is looked up per header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cells import FIELDS, normalize_name
-from .joins import broadcast_if_small
 
 
 def distinct_files(offer_files: DataFrame) -> DataFrame:
@@ -32,50 +36,71 @@ def normalized_aliases(header_aliases: DataFrame) -> DataFrame:
     )
 
 
+def alias_map(header_aliases: DataFrame) -> Column:
+    """The alias table as a map<normalized alias, field>, as a scalar subquery."""
+    entries = normalized_aliases(header_aliases).agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "alias_target"))).alias("m")
+    )
+    return entries.scalar()
+
+
+def _roles(names: Column, aliases: Column) -> Column:
+    fields = F.transform(
+        names,
+        lambda n: F.coalesce(
+            F.try_element_at(aliases, n), F.when(n.isin(*FIELDS), n)
+        ),
+    )
+    # the leftmost position naming a field keeps it; the others become extras
+    first = F.transform(
+        fields,
+        lambda f, i: F.when(
+            f.isNotNull() & (F.array_position(fields, f) == i + 1), f
+        ).otherwise(F.lit("extra")),
+    )
+    extra_names = F.transform(
+        first, lambda r, i: F.when(r == "extra", F.element_at(names, i + 1))
+    )
+    # of extras sharing a name, the leftmost stays and the rest are ignored
+    return F.transform(
+        first,
+        lambda r, i: F.when(
+            (r == "extra") & (F.array_position(extra_names, F.element_at(names, i + 1)) < i + 1),
+            F.lit("ignored"),
+        ).otherwise(r),
+    )
+
+
+def file_headers(offer_files: DataFrame, header_aliases: DataFrame) -> DataFrame:
+    """One row per registered file with its header ``names`` and ``roles`` arrays."""
+    files = distinct_files(offer_files)
+    names = F.transform(F.col("headers"), normalize_name)
+    return (
+        files.withColumn("names", names)
+        .withColumn("_aliases", alias_map(header_aliases))
+        .withColumn("roles", _roles(F.col("names"), F.col("_aliases")))
+        .drop("_aliases")
+    )
+
+
 def normalize_headers(offer_files: DataFrame, header_aliases: DataFrame) -> DataFrame:
     """One row per (offer_id, col_no) with the raw header, its normalized name and role.
 
     A position takes the field its alias (or the field name itself) names;
     when several positions of a file name one field, the leftmost keeps it
     and the others become extras. Of extras sharing a name, the leftmost
-    stays and the rest are ignored. Windows here are per file, bounded by
-    the width of a sheet.
+    stays and the rest are ignored.
     """
-    positions = distinct_files(offer_files).select(
-        "offer_id", F.posexplode("headers").alias("pos", "header")
+    per_file = file_headers(offer_files, header_aliases)
+    zipped = F.arrays_zip(
+        F.col("headers").alias("header"), F.col("names").alias("name"), F.col("roles").alias("role")
     )
-    positions = positions.select(
+    return per_file.select("offer_id", F.posexplode(zipped).alias("pos", "h")).select(
         "offer_id",
         (F.col("pos") + 1).cast("int").alias("col_no"),
-        "header",
-        normalize_name(F.col("header")).alias("name"),
-    )
-    aliases = broadcast_if_small(normalized_aliases(header_aliases))
-    matched = positions.join(aliases, "name", "left").withColumn(
-        "field",
-        F.coalesce(
-            F.col("alias_target"),
-            F.when(F.col("name").isin(*FIELDS), F.col("name")),
-        ),
-    )
-    by_field = Window.partitionBy("offer_id", "field").orderBy("col_no")
-    first_role = matched.withColumn(
-        "role",
-        F.when(
-            F.col("field").isNotNull() & (F.row_number().over(by_field) == 1),
-            F.col("field"),
-        ).otherwise(F.lit("extra")),
-    )
-    by_name = Window.partitionBy("offer_id", "is_extra", "name").orderBy("col_no")
-    return (
-        first_role.withColumn("is_extra", F.col("role") == "extra")
-        .withColumn(
-            "role",
-            F.when(
-                F.col("is_extra") & (F.row_number().over(by_name) > 1), F.lit("ignored")
-            ).otherwise(F.col("role")),
-        )
-        .select("offer_id", "col_no", "header", "name", "role")
+        F.col("h.header").alias("header"),
+        F.col("h.name").alias("name"),
+        F.col("h.role").alias("role"),
     )
 
 
@@ -83,34 +108,39 @@ def file_layouts(offer_files: DataFrame, header_aliases: DataFrame) -> DataFrame
     """One row per registered file with the position of each field and its extras.
 
     ``*_pos`` columns are 1-based cell positions (null when the file has no
-    such column); ``extras`` is the sorted list of (col_no, name) pairs that
-    pass through. This is the only per-file input that typing a line needs.
+    such column); ``extras`` is the list of (col_no, name) pairs that pass
+    through, left to right. This is the only per-file input that typing a
+    line needs.
     """
-    roles = normalize_headers(offer_files, header_aliases)
-    pos = {
-        f: F.min(F.when(F.col("role") == f, F.col("col_no"))).alias(f"{f}_pos")
+    per_file = file_headers(offer_files, header_aliases)
+    positions = [
+        F.when(F.array_position("roles", f) > 0, F.array_position("roles", f))
+        .cast("int")
+        .alias(f"{f}_pos")
         for f in FIELDS
-    }
-    layout = roles.groupBy("offer_id").agg(
-        *pos.values(),
-        F.array_sort(
-            F.collect_list(
-                F.when(
-                    (F.col("role") == "extra") & F.col("name").isNotNull(),
-                    F.struct("col_no", "name"),
-                )
-            )
-        ).alias("extras"),
+    ]
+    indexed = F.transform(
+        F.col("roles"),
+        lambda r, i: F.struct(
+            (i + 1).cast("int").alias("col_no"),
+            F.element_at(F.col("names"), i + 1).alias("name"),
+            r.alias("role"),
+        ),
+    )
+    extras = F.transform(
+        F.filter(indexed, lambda e: (e["role"] == "extra") & e["name"].isNotNull()),
+        lambda e: F.struct(e["col_no"].alias("col_no"), e["name"].alias("name")),
     )
-    files = distinct_files(offer_files).select(
+    return per_file.select(
         "offer_id",
         "supplier_id",
         "file_name",
         "received_at",
         F.coalesce(F.col("brand_mode"), F.lit("first_token")).alias("brand_mode"),
         F.size("headers").cast("int").alias("n_columns"),
+        *positions,
+        extras.alias("extras"),
     )
-    return files.join(layout, "offer_id", "left")
 
 
 def register_offer_files(

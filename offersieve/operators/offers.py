@@ -1,11 +1,15 @@
 """Screen typed offer lines: usable barcode, allowed brand, enough stock, merged.
 
 The three filters are evaluated as flags on every line with a usable
-barcode, then one aggregation per (offer_id, barcode) produces both the
-merged clean row and the first description over all of the offer's lines
-for that barcode (which the report falls back to). All aggregates are
-partial, so a barcode offered on very many lines is combined on the map
-side before it is shuffled.
+barcode. One aggregation keyed by ``(offer_id, barcode, line_key)`` then
+yields the clean rows of both kinds of file: ``line_key`` is null in files
+with a quantity column, so all lines of a barcode merge into one row, and
+it is the row number in files without one, so each line stays its own row.
+The same groups carry the first description over all lines (kept or not),
+which the report falls back to; a second, much smaller aggregation over the
+groups' shuffle output combines it per (offer_id, barcode). Every aggregate
+is partial, so a barcode offered on very many lines is combined on the map
+side before it is shuffled, and the parsed lines are computed once.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from ..functions import cells as C
 
 
 def flag_lines(typed: DataFrame, deny: DataFrame, min_qty: int) -> DataFrame:
-    """Lines with a usable barcode, flagged ``denied`` and ``kept``.
+    """Lines with a usable barcode, flagged ``denied``, ``stocked`` and ``kept``.
 
     ``denied``: the brand equals a deny-list entry (null brands never match).
     ``stocked``: known quantity at least ``min_qty`` or unknown, per line,
@@ -40,28 +44,45 @@ def _first_by_row(value: str, condition: F.Column) -> F.Column:
     return F.min_by(F.col(value), F.when(condition, F.col("row_no")))
 
 
-def barcode_stats(flagged: DataFrame) -> DataFrame:
-    """One row per (offer_id, barcode) over all its usable-barcode lines.
+def offer_groups(flagged: DataFrame) -> DataFrame:
+    """One row per clean-row candidate: (offer_id, barcode, line_key).
 
-    Kept-line aggregates give the merged clean row; ``all_description`` is
-    the first non-null description among all of them, kept or not.
+    Kept-line aggregates give the clean row (``n_kept`` > 0 means it
+    exists). ``any_description`` / ``any_description_row`` are the first
+    non-null description over all of the group's lines, kept or not.
     """
     kept = F.col("kept")
     has_desc = F.col("description").isNotNull()
-    return flagged.groupBy("offer_id", "barcode").agg(
+    line_key = F.when(~F.col("has_qty"), F.col("row_no")).alias("line_key")
+    return flagged.groupBy("offer_id", "barcode", line_key).agg(
         F.bool_or("has_qty").alias("has_qty"),
         F.max("file_supplier_id").alias("supplier_id"),
+        F.count("*").alias("n_lines"),
         F.count_if(kept).alias("n_kept"),
         F.min(F.when(kept, F.col("row_no"))).alias("first_row_no"),
         _first_by_row("description", kept & has_desc).alias("description"),
-        _first_by_row("description", has_desc).alias("all_description"),
+        F.min(F.when(has_desc, F.col("row_no"))).alias("any_description_row"),
+        _first_by_row("description", has_desc).alias("any_description"),
         F.sum(F.when(kept, F.col("qty"))).alias("qty"),
-        F.bool_or(kept & F.col("qty_plus")).alias("qty_plus"),
+        F.coalesce(F.bool_or(kept & F.col("qty_plus")), F.lit(False)).alias("qty_plus"),
         F.min(F.when(kept, F.col("price"))).alias("price"),
         _first_by_row("extras", kept).alias("extras"),
     )
 
 
+def barcode_summary(groups: DataFrame) -> DataFrame:
+    """Per (offer_id, barcode): its lines, kept lines and first description over all lines."""
+    return groups.groupBy("offer_id", "barcode").agg(
+        F.bool_or("has_qty").alias("has_qty"),
+        F.max("supplier_id").alias("supplier_id"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_kept").alias("n_kept"),
+        F.min_by(F.col("any_description"), F.col("any_description_row")).alias(
+            "all_description"
+        ),
+    )
+
+
 CLEAN_COLUMNS = [
     "offer_id",
     "first_row_no",
@@ -75,28 +96,13 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_rows(flagged: DataFrame, stats: DataFrame) -> DataFrame:
-    """Clean offer rows with ``supplier_id`` kept for grouping by supplier.
+def clean_rows(groups: DataFrame) -> DataFrame:
+    """Clean offer rows, with ``supplier_id`` kept for grouping by supplier.
 
     Files with a quantity column give one merged row per barcode; files
     without one keep one row per line, as the supplier listed them.
     """
-    merged = stats.where(F.col("has_qty") & (F.col("n_kept") > 0)).select(
-        *CLEAN_COLUMNS, "supplier_id"
-    )
-    per_line = flagged.where(~F.col("has_qty") & F.col("kept")).select(
-        "offer_id",
-        F.col("row_no").alias("first_row_no"),
-        "barcode",
-        "description",
-        F.lit(None).cast("long").alias("qty"),
-        F.lit(False).alias("qty_plus"),
-        "price",
-        "has_qty",
-        "extras",
-        F.col("file_supplier_id").alias("supplier_id"),
-    )
-    return merged.unionByName(per_line)
+    return groups.where(F.col("n_kept") > 0).select(*CLEAN_COLUMNS, "supplier_id")
 
 
 def clean_offers(clean: DataFrame) -> DataFrame:

@@ -24,21 +24,21 @@ REPORT_COLUMNS = [
 
 
 def report_rows(
-    clean: DataFrame, listings: DataFrame, market: DataFrame, stats: DataFrame
+    clean: DataFrame, listings: DataFrame, market: DataFrame, summary: DataFrame
 ) -> DataFrame:
-    """Report rows with ``supplier_id``, ``source`` and ``qty_plus`` kept for summaries.
+    """Report rows with ``supplier_id`` and the pair's ``source`` kept for summaries.
 
     One row per clean row, sellable pair of its barcode and kept market row
     of the pair's listing; repeated market rows multiply. The description is
     the catalog sku, else the first description of the barcode among all of
-    the offer's lines (``stats.all_description``). Joins are equi-joins on
+    the offer's lines (``summary.all_description``). Joins are equi-joins on
     barcode, listing_id and (offer_id, barcode); AQE picks broadcast or
     sort-merge per side at run time and splits skewed keys.
     """
     pairs = listings.where(F.col("listing_id").isNotNull()).select(
         "barcode", "listing_id", "sku", "source"
     )
-    first_desc = stats.select("offer_id", "barcode", "all_description")
+    first_desc = summary.select("offer_id", "barcode", "all_description")
     joined = (
         clean.join(pairs, "barcode", "inner")
         .join(market.select("listing_id", "buy_box", "fee"), "listing_id", "inner")

@@ -287,7 +287,7 @@ def report_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """A description for every offered catalog pair: its sku, else the offer's first line text."""
     s = Screening.read(spark, folder)
-    offered = s.stats.where(F.col("n_kept") > 0).select("offer_id", "barcode", "all_description")
+    offered = s.summary.where(F.col("n_kept") > 0).select("offer_id", "barcode", "all_description")
     return offered.join(s.listings, "barcode").select(
         "offer_id",
         "barcode",

@@ -24,7 +24,7 @@ def _count(cond: F.Column) -> F.Column:
 def count_duplicate_barcodes(spark: SparkSession, folder: str) -> DataFrame:
     """Per offer: surviving lines, their distinct barcodes and barcodes on two or more lines."""
     s = Screening.read(spark, folder)
-    per_barcode = s.stats.where(F.col("n_kept") > 0)
+    per_barcode = s.summary.where(F.col("n_kept") > 0)
     return per_barcode.groupBy("offer_id").agg(
         F.sum("n_kept").cast("long").alias("n_lines"),
         F.count("*").cast("long").alias("n_barcodes"),

@@ -72,12 +72,17 @@ class Screening:
         return offers.flag_lines(self.typed, self.deny, self.params.min_qty)
 
     @cached_property
-    def stats(self) -> DataFrame:
-        return offers.barcode_stats(self.flagged)
+    def groups(self) -> DataFrame:
+        return offers.offer_groups(self.flagged)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Per (offer_id, barcode): line counts and first description over all lines."""
+        return offers.barcode_summary(self.groups)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return offers.clean_rows(self.flagged, self.stats)
+        return offers.clean_rows(self.groups)
 
     @cached_property
     def clean_barcodes(self) -> DataFrame:
@@ -113,7 +118,7 @@ class Screening:
 
     @cached_property
     def report_rows(self) -> DataFrame:
-        return report.report_rows(self.clean, self.listings, self.market, self.stats)
+        return report.report_rows(self.clean, self.listings, self.market, self.summary)
 
     @cached_property
     def report(self) -> DataFrame:
