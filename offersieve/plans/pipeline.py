@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import headers, lines, market, offers, report
+from ..session import materialize
 from ..sources.tables import Inputs
 
 
@@ -73,7 +74,9 @@ class Screening:
 
     @cached_property
     def groups(self) -> DataFrame:
-        return offers.offer_groups(self.flagged)
+        """Clean-row candidates, written once: clean rows, missing barcodes,
+        the description fallback and the summaries all read them."""
+        return materialize(offers.offer_groups(self.flagged))
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the screening jobs are tuned for. AQE re-plans joins from runtime
 # sizes (broadcasting small sides, splitting skewed partitions) and merges
@@ -54,6 +54,18 @@ def work_dir(spark: SparkSession) -> str:
     return configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used for intermediates that several parts of a plan consume: without it
+    each consumer would re-derive them from the raw input. A reliable
+    checkpoint (not a local one) survives the loss of the executor that
+    computed it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of ``job``."""
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
