@@ -262,11 +262,10 @@ def report_summary_by_offer(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("price").isNull()).cast("long").alias("no_price"),
         F.min("buy_box").alias("min_buy_box"),
         F.max("buy_box").alias("max_buy_box"),
-        F.percentile_disc(0.5).within_group(F.col("buy_box")).alias("median_buy_box")
-        if hasattr(F, "percentile_disc")
-        else F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY buy_box)").alias(
-            "median_buy_box"
-        ),
+        # the lower median: the value at position ceil(n / 2) in ascending order
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY buy_box)")
+        .cast("decimal(18,4)")
+        .alias("median_buy_box"),
     )
 
 
