@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -66,6 +67,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python on executors (``applyInPandas``, pandas UDFs)
+    reference functions of this package. Where it is not installed on the
+    cluster, it is zipped once into the work folder and added with
+    ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_dir(spark), "pyfiles", uuid.uuid4().hex)
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(target, "offersieve"), "zip", os.path.dirname(root), os.path.basename(root)
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of ``job``."""
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
