@@ -45,13 +45,12 @@ def work_dir(spark: SparkSession) -> str:
     with them.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="offersieve-")
-    spark.sparkContext.setCheckpointDir(configured)
+        configured = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="offersieve-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
