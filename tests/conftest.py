@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from collections import Counter
 from datetime import datetime, timezone
@@ -11,10 +10,8 @@ from decimal import Decimal
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from offersieve.session import build_session  # noqa: E402
-from offersieve.sources.tables import SCHEMAS, table_path  # noqa: E402
+from offersieve.session import build_session
+from offersieve.sources.tables import SCHEMAS, table_path
 
 
 def data_dir(name: str) -> str:
