@@ -174,11 +174,17 @@ def offer_funnel(spark: SparkSession, folder: str) -> DataFrame:
     s = Screening.read(spark, folder)
     files = distinct_files(s.inputs.offer_files).select("offer_id")
     raw = s.inputs.offer_lines.groupBy("offer_id").agg(F.count("*").alias("raw_rows"))
-    typed = s.typed.groupBy("offer_id").agg(F.count("*").alias("lines"))
-    flagged = s.flagged.groupBy("offer_id").agg(
-        F.count("*").alias("with_barcode"),
-        F.count_if(~F.col("denied")).alias("after_brand"),
-        F.count_if(F.col("kept")).alias("after_stock"),
+    # every typed line once, flagged like clean_offers flags barcoded lines
+    deny = s.deny.select("brand", F.lit(True).alias("denied"))
+    flagged = s.typed.join(deny, "brand", "left")
+    barcoded = C.usable_barcode(F.col("barcode"))
+    allowed = barcoded & F.col("denied").isNull()
+    stocked = ~F.col("has_qty") | F.col("qty").isNull() | (F.col("qty") >= s.params.min_qty)
+    typed = flagged.groupBy("offer_id").agg(
+        F.count("*").alias("lines"),
+        F.count_if(barcoded).alias("with_barcode"),
+        F.count_if(allowed).alias("after_brand"),
+        F.count_if(allowed & stocked).alias("after_stock"),
     )
     clean = s.clean.groupBy("offer_id").agg(F.count("*").alias("merged"))
     missing = (
@@ -190,7 +196,7 @@ def offer_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
     reported = s.report.groupBy("offer_id").agg(F.count("*").alias("report_rows"))
     out = files
-    for part in (raw, typed, flagged, clean, missing, reported):
+    for part in (raw, typed, clean, missing, reported):
         out = out.join(part, "offer_id", "left")
     counts = [c for c in out.columns if c != "offer_id"]
     return out.select(
