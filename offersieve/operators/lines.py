@@ -8,7 +8,7 @@ Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
@@ -19,28 +19,26 @@ def distinct_lines(offer_lines: DataFrame) -> DataFrame:
     """One row per (offer_id, row_no); of differing copies the latest ``loaded_at`` wins.
 
     ``first_loaded_at`` keeps the first landing of the line and ``n_copies``
-    how many rows carried it. Copies are rare, so combining them on the map
-    side would buy little; instead one shuffle by line key feeds a window
-    whose groups are just a line's copies (small by nature, whatever the
-    offer's size).
+    how many rows carried it. ``max_by`` is a partial aggregate, so copies
+    are collapsed on the map side before the shuffle.
     """
-    copies = Window.partitionBy("offer_id", "row_no")
-    latest_first = copies.orderBy(
-        F.col("loaded_at").desc(), F.col("supplier_id").desc(), F.col("cells").desc()
-    )
+    latest = F.max_by(F.struct("supplier_id", "cells", "loaded_at"), F.col("loaded_at"))
     return (
-        offer_lines.select(
+        offer_lines.groupBy("offer_id", "row_no")
+        .agg(
+            latest.alias("latest"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.count("*").alias("n_copies"),
+        )
+        .select(
             "offer_id",
             "row_no",
-            "supplier_id",
-            "cells",
-            "loaded_at",
-            F.min("loaded_at").over(copies).alias("first_loaded_at"),
-            F.count("*").over(copies).alias("n_copies"),
-            F.row_number().over(latest_first).alias("_copy"),
+            F.col("latest.supplier_id").alias("supplier_id"),
+            F.col("latest.cells").alias("cells"),
+            F.col("latest.loaded_at").alias("loaded_at"),
+            "first_loaded_at",
+            "n_copies",
         )
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
     )
 
 
