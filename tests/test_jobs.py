@@ -112,7 +112,7 @@ def test_catalog_upsert_is_idempotent_and_versioned(spark, tmp_path):
 def test_offer_reports_round_trip(spark, tmp_path):
     folder = data_dir("odd")
     out = str(tmp_path / "reports")
-    written = jobs.write_offer_reports(spark, folder, dt.date(2026, 3, 4), out).collect()
+    written = jobs.write_offer_reports(spark, folder, dt.date(2026, 3, 4), out, fmt="csv").collect()
     report = screening.screen_offers(spark, folder)
     per_offer = {r.offer_id: r["count"] for r in report.groupBy("offer_id").count().collect()}
     assert {r.offer_id: r.n_rows for r in written} == per_offer
