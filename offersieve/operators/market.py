@@ -43,9 +43,11 @@ def screen_market(market_stats: DataFrame, max_rank: int = 250_000) -> DataFrame
     rank fails); the cautious selling price ``buy_box`` is the least of the
     current, 30-day and 90-day prices. Repeated rows stay and each counts.
     """
+    # rank bounds on the raw columns first, so the Parquet scan can skip row groups
+    ranked = market_stats.where((F.col("rank_now") < max_rank) & (F.col("rank_30d") < max_rank))
     return (
-        market_tests(clean_market(market_stats), max_rank)
-        .where(F.col("rank_ok") & F.col("priced"))
+        market_tests(clean_market(ranked), max_rank)
+        .where(F.col("priced"))
         .select("listing_id", "rank_now", "rank_30d", "buy_box", "fee", "captured_at")
     )
 
@@ -66,11 +68,11 @@ MARKET_COLUMNS = [
 def merge_market_exports(market_stats: DataFrame) -> DataFrame:
     """One current row per listing: the row with the latest ``captured_at``.
 
-    ``max_by`` over a struct of all columns is a partial aggregate, so the
+    The maximum of (captured_at, row) structs is a partial aggregate, so the
     merge is one shuffle whatever the number of exports; replaying an export
     or reading exports in another order gives the same table. Among
-    differing rows that tie on the latest time the greatest struct wins, so
-    the choice is deterministic.
+    differing rows that tie on the latest time the greatest row wins, so the
+    choice is deterministic.
     """
     market = clean_market(market_stats)
     value = F.struct(*[F.col(c) for c in MARKET_COLUMNS])
