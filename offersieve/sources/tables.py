@@ -8,8 +8,6 @@ lets Catalyst prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -106,27 +104,39 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-@dataclass(frozen=True)
 class Inputs:
     """The seven screening inputs as lazily read DataFrames.
 
-    Nothing is scanned until a query runs; each plan reads only the columns
-    and row groups it needs.
+    A table is opened (its files listed) only when a plan first uses it,
+    and nothing is scanned until a query runs; each plan reads only the
+    columns and row groups it needs.
     """
 
-    offer_files: DataFrame
-    offer_lines: DataFrame
-    catalog_entries: DataFrame
-    code_lookups: DataFrame
-    market_stats: DataFrame
-    brand_restrictions: DataFrame
-    header_aliases: DataFrame
+    def __init__(self, **tables: DataFrame):
+        unknown = set(tables) - set(SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._tables = dict(tables)
+        self._spark: SparkSession | None = None
+        self._folder: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Inputs":
-        return cls(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+        inputs = cls()
+        inputs._spark, inputs._folder = spark, folder
+        return inputs
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if self._spark is None:
+                raise AttributeError(f"table {name} was not given")
+            self._tables[name] = read_table(self._spark, self._folder, name)
+        return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> "Inputs":
-        values = {name: getattr(self, name) for name in SCHEMAS}
-        values.update(tables)
-        return Inputs(**values)
+        """The same inputs with some tables swapped for other DataFrames."""
+        other = Inputs(**{**self._tables, **tables})
+        other._spark, other._folder = self._spark, self._folder
+        return other
