@@ -98,6 +98,7 @@ def test_market_upsert_is_idempotent(spark, tmp_path):
     first = spark_rows(jobs.merge_market_exports_job(spark, folder, current))
     again = spark_rows(jobs.merge_market_exports_job(spark, folder, current))
     assert first == again == spark_rows(screening.merge_market_exports(spark, folder))
+    assert jobs.VersionedTable(spark, current).latest_version() == 1
 
 
 def test_catalog_upsert_is_idempotent_and_versioned(spark, tmp_path):
@@ -106,7 +107,7 @@ def test_catalog_upsert_is_idempotent_and_versioned(spark, tmp_path):
     first = spark_rows(jobs.upsert_catalog_discoveries_job(spark, folder, root))
     again = spark_rows(jobs.upsert_catalog_discoveries_job(spark, folder, root))
     assert first == again == spark_rows(screening.upsert_catalog_discoveries(spark, folder))
-    assert jobs.latest_catalog_version(spark, root) == 1
+    assert jobs.VersionedTable(spark, root).latest_version() == 1
 
 
 def test_offer_reports_round_trip(spark, tmp_path):
