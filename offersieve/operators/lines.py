@@ -19,15 +19,12 @@ def distinct_lines(offer_lines: DataFrame) -> DataFrame:
     """One row per (offer_id, row_no); of differing copies the latest ``loaded_at`` wins.
 
     ``first_loaded_at`` keeps the first landing of the line and ``n_copies``
-    how many rows carried it. Copies are rare, so combining them on the map
-    side would only sort every row in the scan tasks: the lines are
-    hash-partitioned by their key instead (the one shuffle the aggregate
-    needs anyway) and both aggregation steps run after it, in parallel.
+    how many rows carried it. ``max_by`` is a partial aggregate, so copies
+    are collapsed on the map side before the one shuffle by line key.
     """
     latest = F.max_by(F.struct("supplier_id", "cells", "loaded_at"), F.col("loaded_at"))
     return (
-        offer_lines.repartition("offer_id", "row_no")
-        .groupBy("offer_id", "row_no")
+        offer_lines.groupBy("offer_id", "row_no")
         .agg(
             latest.alias("latest"),
             F.min("loaded_at").alias("first_loaded_at"),
