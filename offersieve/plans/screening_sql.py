@@ -397,3 +397,90 @@ SELECT f.offer_id,
      AND x.barcode IN (SELECT barcode FROM missing)) AS missing,
   (SELECT count(*) FROM report x WHERE x.offer_id = f.offer_id) AS report_rows
 FROM files f"""
+
+UNMAPPED_HEADERS_SQL = _with(_FILES) + """
+SELECT r.name, count(DISTINCT r.offer_id) AS n_files, count(DISTINCT f.supplier_id) AS n_suppliers,
+       min(r.header) AS example_header
+FROM header_roles r JOIN files f ON f.offer_id = r.offer_id
+WHERE r.role IN ('extra', 'ignored')
+GROUP BY r.name"""
+
+TOP_BARCODES_SQL = _with(_FILES, _LINES, _CLEAN) + """
+, counts AS (
+  SELECT barcode, count(DISTINCT supplier_id) AS n_suppliers, count(DISTINCT offer_id) AS n_offers
+  FROM clean GROUP BY barcode
+)
+SELECT row_number() OVER (ORDER BY n_suppliers DESC, n_offers DESC, barcode)::INT AS rank_no,
+       barcode, n_suppliers, n_offers
+FROM counts ORDER BY rank_no LIMIT 100"""
+
+LISTING_CONFLICTS_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS) + """
+SELECT barcode, count(*) AS n_listings, list_sort(list(listing_id)) AS listing_ids,
+       barcode IN (SELECT barcode FROM clean) AS offered
+FROM listings WHERE listing_id IS NOT NULL
+GROUP BY barcode HAVING count(*) >= 2"""
+
+SHARED_LISTINGS_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS) + """
+SELECT listing_id, count(*) AS n_barcodes, list_sort(list(barcode)) AS barcodes,
+       count(*) FILTER (WHERE barcode IN (SELECT barcode FROM clean)) AS offered_barcodes
+FROM listings WHERE listing_id IS NOT NULL
+GROUP BY listing_id HAVING count(*) >= 2"""
+
+PROHIBITED_ONLY_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS) + """
+, per_barcode AS (
+  SELECT barcode, count(*) AS n_pairs, bool_and(coalesce(prohibited = 1, false)) AS all_prohibited
+  FROM merged_pairs WHERE source = 'catalog' GROUP BY barcode
+)
+SELECT p.barcode, p.n_pairs, count(DISTINCT c.offer_id) AS n_offers
+FROM per_barcode p JOIN clean c ON c.barcode = p.barcode
+WHERE p.all_prohibited
+GROUP BY p.barcode, p.n_pairs"""
+
+STOCK_BY_MONTH_SQL = _with(_FILES, _LINES, _CLEAN) + """
+SELECT c.barcode, date_trunc('month', f.received_at AT TIME ZONE 'UTC')::DATE AS month,
+       sum(c.qty)::BIGINT AS known_stock, count(DISTINCT c.offer_id) AS n_offers,
+       count(DISTINCT c.supplier_id) AS n_suppliers
+FROM clean c JOIN files f ON f.offer_id = c.offer_id
+WHERE c.qty IS NOT NULL
+GROUP BY 1, 2"""
+
+MATCH_RATE_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS) + """
+, pairs AS (SELECT DISTINCT supplier_id, barcode FROM clean)
+SELECT supplier_id, count(*) AS n_barcodes,
+       count(*) FILTER (WHERE barcode NOT IN (SELECT barcode FROM missing)) AS in_catalog,
+       count(*) FILTER (WHERE barcode IN (SELECT barcode FROM lookup_pairs)) AS looked_up,
+       count(*) FILTER (WHERE barcode IN (SELECT barcode FROM missing)
+                        AND barcode NOT IN (SELECT barcode FROM lookup_pairs)) AS still_missing
+FROM pairs GROUP BY supplier_id"""
+
+MISSING_PRIORITY_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS) + """
+, stats AS (
+  SELECT barcode, count(DISTINCT supplier_id) AS n_suppliers, count(DISTINCT offer_id) AS n_offers,
+         sum(qty)::BIGINT AS known_stock
+  FROM clean
+  WHERE barcode IN (SELECT barcode FROM missing) AND barcode NOT IN (SELECT barcode FROM lookup_pairs)
+  GROUP BY barcode
+)
+SELECT barcode, n_suppliers, n_offers, known_stock,
+       row_number() OVER (ORDER BY n_offers DESC, known_stock DESC NULLS LAST, barcode) AS priority
+FROM stats"""
+
+MISSING_BATCHES_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS) + """
+, ranked AS (SELECT barcode, row_number() OVER (ORDER BY barcode) - 1 AS i FROM missing)
+SELECT (i // 1000)::INT AS batch_no, count(*)::INT AS n_codes,
+       string_agg(barcode::VARCHAR, ' ' ORDER BY barcode) AS codes
+FROM ranked GROUP BY 1"""
+
+BACKFILLED_DESCRIPTIONS_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS) + """
+, offered AS (SELECT DISTINCT offer_id, barcode FROM clean)
+SELECT o.offer_id, o.barcode, l.listing_id, coalesce(l.sku, d.all_description) AS description,
+       l.sku IS NOT NULL AS from_catalog
+FROM offered o
+JOIN listings l ON l.barcode = o.barcode
+LEFT JOIN first_description d ON d.offer_id = o.offer_id AND d.barcode = o.barcode"""
+
+LATEST_REPORT_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS, _MARKET, _REPORT) + """
+, latest AS (
+  SELECT supplier_id, arg_max(offer_id, (received_at, offer_id)) AS offer_id FROM files GROUP BY supplier_id
+)
+SELECT l.supplier_id, r.* FROM report r JOIN latest l ON l.offer_id = r.offer_id"""
