@@ -278,8 +278,9 @@ def report_by_brand(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count_distinct("offer_id").alias("n_offers"),
         F.count_distinct("listing_id").alias("n_listings"),
-        F.avg(F.col("buy_box").cast("double")).alias("avg_buy_box"),
-        F.avg(F.col("fee").cast("double")).alias("avg_fee"),
+        # exact decimal means, so the result does not depend on summation order
+        F.avg("buy_box").cast("double").alias("avg_buy_box"),
+        F.avg("fee").cast("double").alias("avg_fee"),
     )
 
 

@@ -484,3 +484,92 @@ LATEST_REPORT_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS, _MARKET, _REPORT) +
   SELECT supplier_id, arg_max(offer_id, (received_at, offer_id)) AS offer_id FROM files GROUP BY supplier_id
 )
 SELECT l.supplier_id, r.* FROM report r JOIN latest l ON l.offer_id = r.offer_id"""
+
+PRICE_CHANGES_SQL = _with(_FILES, _LINES, _CLEAN) + """
+, priced AS (
+  SELECT c.supplier_id, c.barcode, c.offer_id, f.received_at, min(c.price) AS price
+  FROM clean c JOIN files f ON f.offer_id = c.offer_id
+  WHERE c.price IS NOT NULL
+  GROUP BY ALL
+), with_prev AS (
+  SELECT *, lag(offer_id) OVER w AS prev_offer_id, lag(price) OVER w AS prev_price
+  FROM priced WINDOW w AS (PARTITION BY supplier_id, barcode ORDER BY received_at, offer_id)
+)
+SELECT supplier_id, barcode, offer_id, received_at, price, prev_offer_id, prev_price,
+       CASE WHEN prev_price <> 0 THEN price::DOUBLE / prev_price::DOUBLE - 1 END AS change
+FROM with_prev WHERE prev_offer_id IS NOT NULL"""
+
+REPORT_BY_BRAND_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS, _MARKET, _REPORT) + """
+SELECT t.brand, count(*) AS n_rows, count(DISTINCT r.offer_id) AS n_offers,
+       count(DISTINCT r.listing_id) AS n_listings,
+       (sum(r.buy_box) / count(r.buy_box))::DOUBLE AS avg_buy_box,
+       (sum(r.fee) / count(r.fee))::DOUBLE AS avg_fee
+FROM report r LEFT JOIN typed t ON t.offer_id = r.offer_id AND t.row_no = r.first_row_no
+GROUP BY t.brand"""
+
+_REQUESTED = """
+requested AS (
+  SELECT DISTINCT listing_id FROM listings
+  WHERE listing_id IS NOT NULL AND barcode IN (SELECT barcode FROM clean)
+)"""
+
+MARKET_REJECTIONS_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS, _MARKET, _REQUESTED) + """
+, tested AS (
+  SELECT listing_id, coalesce(rank_now < 250000 AND rank_30d < 250000, false) AS rank_ok,
+         bb IS NOT NULL AND fba_fee IS NOT NULL AS priced
+  FROM market_rows
+), per_listing AS (
+  SELECT listing_id, count(*) AS n_rows, count(*) FILTER (WHERE rank_ok AND priced) AS n_kept,
+         bool_or(rank_ok) AS any_rank_ok
+  FROM tested GROUP BY listing_id
+)
+SELECT q.listing_id, coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_kept, 0) AS n_kept,
+       CASE WHEN coalesce(p.n_kept, 0) > 0 THEN 'kept' WHEN coalesce(p.n_rows, 0) = 0 THEN 'absent'
+            WHEN NOT p.any_rank_ok THEN 'rank' ELSE 'price_or_fee' END AS reason
+FROM requested q LEFT JOIN per_listing p ON p.listing_id = q.listing_id"""
+
+LISTING_BATCHES_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS, _REQUESTED) + """
+, ranked AS (SELECT listing_id, row_number() OVER (ORDER BY listing_id) - 1 AS i FROM requested)
+SELECT (i // 1000)::INT AS batch_no, count(*)::INT AS n_ids,
+       string_agg(listing_id, ' ' ORDER BY listing_id) AS ids
+FROM ranked GROUP BY 1"""
+
+MARKET_CHANGES_SQL = _with(_MARKET) + """
+, rows AS (
+  SELECT DISTINCT {listing} AS listing_id, title, rank_now, rank_30d, {now} AS buy_box_now,
+         {d30} AS buy_box_30d, {d90} AS buy_box_90d, {fee} AS fba_fee, captured_at
+  FROM market_stats
+), clear AS (
+  SELECT * FROM rows WHERE listing_id NOT IN (
+    SELECT listing_id FROM rows GROUP BY listing_id, captured_at HAVING count(*) > 1)
+), with_prev AS (
+  SELECT *, lag(captured_at) OVER w AS prev_captured_at, lag(rank_now) OVER w AS prev_rank,
+         lag(buy_box_now) OVER w AS prev_buy_box
+  FROM clear WINDOW w AS (PARTITION BY listing_id ORDER BY captured_at)
+)
+SELECT listing_id, captured_at, prev_captured_at, rank_now - prev_rank AS rank_change,
+       buy_box_now - prev_buy_box AS buy_box_change
+FROM with_prev WHERE prev_captured_at IS NOT NULL""".format(
+    listing=_trim("listing_id"),
+    now=_fix_nan("buy_box_now"),
+    d30=_fix_nan("buy_box_30d"),
+    d90=_fix_nan("buy_box_90d"),
+    fee=_fix_nan("fba_fee"),
+)
+
+CATALOG_QUALITY_SQL = _with(_LISTINGS.split("catalog_pairs AS")[0].rstrip().rstrip(",")) + """
+, linked AS (SELECT * FROM catalog WHERE barcode IS NOT NULL AND listing_id IS NOT NULL)
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE {bc} IS NULL OR {bc} = 0) AS bad_barcode,
+       count(*) FILTER (WHERE {blank}) AS null_listing,
+       count(*) FILTER (WHERE listing_id <> {trimmed}) AS padded_listing,
+       count(*) FILTER (WHERE sku IS NULL) AS null_sku,
+       count(*) FILTER (WHERE prohibited = 1) AS prohibited,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM catalog_entries)) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT barcode FROM linked GROUP BY barcode
+                              HAVING count(DISTINCT listing_id) >= 2)) AS multi_listing_barcodes,
+       (SELECT count(*) FROM (SELECT listing_id FROM linked GROUP BY listing_id
+                              HAVING count(DISTINCT barcode) >= 2)) AS multi_barcode_listings
+FROM catalog_entries""".format(
+    bc=_whole("barcode"), blank=_blank("listing_id"), trimmed=_trim("listing_id")
+)
