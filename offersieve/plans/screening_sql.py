@@ -573,3 +573,13 @@ SELECT count(*) AS rows,
 FROM catalog_entries""".format(
     bc=_whole("barcode"), blank=_blank("listing_id"), trimmed=_trim("listing_id")
 )
+
+CATALOG_AFTER_MERGE_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS) + """
+SELECT barcode, listing_id,
+       CASE WHEN bool_or(in_catalog) THEN 'catalog' ELSE 'lookup' END AS source,
+       CASE WHEN bool_or(prohibited = 1) THEN 1 ELSE min(prohibited) END AS prohibited,
+       min(sku) AS sku
+FROM (SELECT barcode, listing_id, sku, prohibited, true AS in_catalog FROM catalog WHERE barcode IS NOT NULL
+      UNION ALL
+      SELECT barcode, listing_id, NULL, NULL, false FROM lookup_pairs)
+GROUP BY barcode, listing_id"""
