@@ -66,30 +66,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work folder and read it back.
+
+    Later readers scan only the columns they need, the plan starts anew at
+    the written table, and a lost executor costs no recomputation.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    Jobs that run Python on executors (``applyInPandas``, pandas UDFs)
-    reference functions of this package. Where it is not installed on the
-    cluster, it is zipped once into the work folder and added with
-    ``addPyFile``.
+    Jobs that run Python on executors (``applyInPandas``, ``mapInArrow``)
+    reference functions of this package. It is zipped once into a temporary
+    folder of the driver, from which ``addPyFile`` hands it to every executor.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_dir(spark), "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(
-        os.path.join(target, "offersieve"), "zip", os.path.dirname(root), os.path.basename(root)
-    )
+    target = os.path.join(tempfile.mkdtemp(prefix="offersieve-package-"), "offersieve")
+    archive = shutil.make_archive(target, "zip", os.path.dirname(root), os.path.basename(root))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of ``job``."""
-    return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
+    return f"{work_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
