@@ -114,21 +114,24 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES, min_chars: int
     Lines whose key has at least ``min_chars`` characters and is found in
     several documents stay only in the one with the smallest doc_id, there as
     often as they occur. Other lines stay, in their order. A null text is taken
-    as one empty line and becomes empty. Columns besides doc_id and text pass
-    through; rows that share a doc_id are taken as one document.
+    as one empty line and becomes empty. Other columns pass through, except that
+    n_lines and n_dropped are replaced; rows that share a doc_id count as one
+    document.
     """
-    kept_lines = F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped"), lambda i: F.col("lines")[i]
-    )
-    return (
-        docs.join(repeated_lines(docs, batches, min_chars).withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-        .withColumn("lines", lines_of(F.col("text")))
-        .withColumn(
-            "text", F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept_lines, "\n"))
-        )
-        .withColumn("n_lines", F.size("lines").cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
-        .drop("_id", "lines", "dropped")
+    text = F.coalesce("docs.text", F.lit(""))
+    lines = lines_of(text)
+    # array_except looks up hashed numbers, so a text of very many lines costs no more per line
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats.dropped")
+    shortened = F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+    found = repeated_lines(docs, batches, min_chars).alias("repeats")
+    return docs.alias("docs").join(found, F.col("docs.doc_id") == F.col("repeats.doc_id"), "left").select(
+        *[
+            F.when(F.col("repeats.dropped").isNull(), text).otherwise(shortened).alias("text") if c == "text" else F.col(f"docs.`{c}`")
+            for c in docs.columns
+            if c not in ("n_lines", "n_dropped")
+        ],
+        F.size(lines).cast("long").alias("n_lines"),
+        F.coalesce(F.size("repeats.dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 

@@ -24,7 +24,7 @@ from .tables import read_table, text_slices, texts_of
 # About so many trusted and so many unlabelled texts are learned from.
 TRAINING_TEXTS = 6_000
 BINS = 12
-STEPS = 400
+STEPS = 1000
 
 _SENTENCE_END = re.compile(r"[.!?](?:\s|$)")
 N_FEATURES = 18
@@ -101,10 +101,10 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
             gradient = prior * slope(sets[0], chance[0] - 1) + rest
         else:
             gradient = -rest
-        gradient += 1e-3 * weights
+        gradient += 1e-4 * weights
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
-        weights = weights - 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        weights = weights - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return QualityModel(edges, weights)
 
 
