@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -91,28 +91,45 @@ def _set_facts(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(scan, "doc_id long, n long, digest binary, cell int, docs long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _hashes(value: pa.Scalar) -> np.ndarray:
+    """A set or prefix as stored: the bytes of its hashes, or a list of them as signed numbers."""
+    if pa.types.is_binary(value.type):
+        return np.frombuffer(value.as_buffer(), dtype=np.int64)
+    return value.values.to_numpy()
+
+
+def _filtered(pairs: DataFrame, sets: DataFrame, percent: int, prefixes: bool) -> DataFrame:
+    """The pairs (a, b) whose ``sets`` (doc_id, n, hashes) share enough.
+
+    Whole sets must be similar enough. Of prefixes, the least overlap is what
+    the sizes ask for, less what may lie behind the prefixes.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x = np.frombuffer(x.as_buffer(), dtype=np.uint64)
-                y = np.frombuffer(y.as_buffer(), dtype=np.uint64)
+            for a, b, n_x, n_y in zip(batch[2], batch[3], batch[4].to_pylist(), batch[5].to_pylist()):
+                x, y = _hashes(a), _hashes(b)
+                least = -(-(n_x + n_y) * percent // (100 + percent))
+                if prefixes:
+                    least = max(1, least - max(n_x - len(x), n_y - len(y)))
                 both = np.sort(np.concatenate([x, y]))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
+                keep.append(np.count_nonzero(both[1:] == both[:-1]) >= least)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("set_a")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("set_b")), "b"
-    )
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
+    for side in ("a", "b"):
+        named = sets.select(F.col("doc_id").alias(side), F.col("hashes").alias(f"set_{side}"), F.col("n").alias(f"n_{side}"))
+        pairs = pairs.join(named, side)
+    return pairs.select("a", "b", "set_a", "set_b", "n_a", "n_b").mapInArrow(verify, "a long, b long")
+
 
+def _may_link(n_a: str, at_a: str, n_b: str, at_b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough if a shingle at these places is the first they share.
 
-def _near_in_size(a: str, b: str, percent: int):
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+    What follows it in the shorter rest must fill the overlap that the sizes ask for.
+    """
+    most = F.least(F.col(n_a) - F.col(at_a), F.col(n_b) - F.col(at_b))
+    return most * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
 
 
 def _pairs_apart(buckets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -121,7 +138,7 @@ def _pairs_apart(buckets: DataFrame, labels: DataFrame, percent: int) -> DataFra
     Per bucket, the members outside its largest component meet all others.
     """
     placed = buckets.join(labels, buckets["doc_id"] == labels["node"], "left").select(
-        "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+        "token", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("component")
     )
     groups = placed.groupBy("token", "component").agg(F.count("*").alias("size"))
     apart = (
@@ -131,19 +148,20 @@ def _pairs_apart(buckets: DataFrame, labels: DataFrame, percent: int) -> DataFra
     )
     members = stored(placed.join(apart.select("token", "largest"), "token"), "bucket_members")
     few = members.where("component != largest").select(
-        "token", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a")
+        "token", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("c_a")
     )
     rest = members.select(
         "token",
         F.col("doc_id").alias("b"),
         F.col("n").alias("n_b"),
+        F.col("at").alias("at_b"),
         F.col("component").alias("c_b"),
         (F.col("component") == F.col("largest")).alias("large"),
     )
     return (
         few.join(rest, "token")
         .where((F.col("c_a") != F.col("c_b")) & (F.col("large") | (F.col("a") < F.col("b"))))
-        .where(_near_in_size("n_a", "n_b", percent))
+        .where(_may_link("n_a", "at_a", "n_b", "at_b", percent))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -176,69 +194,74 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: float
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, parts = shared.value
         for ids, texts in text_slices(batches):
-            rows, sizes, tokens, dealt = [], [], [], []
+            rows = []
             for doc_id, text in zip(ids, texts):
                 hashes = shingles(text, words)
                 if len(hashes):
                     prefix = _prefix(hashes, order, percent)
-                    rows.append(doc_id)
-                    sizes.append(len(hashes))
-                    tokens.append(prefix.view(np.int64))
                     many = parts[_cells(prefix)]
-                    dealt.append(np.where(many > 1, 1 + doc_id % np.maximum(1, many), 0))
-            ends = np.cumsum([0, *map(len, tokens)])
-            flat = [np.concatenate(x) if x else np.empty(0, dtype=np.int64) for x in (tokens, dealt)]
+                    dealt = np.where(many > 1, 1 + doc_id % np.maximum(1, many), 0)
+                    rows.append((doc_id, len(hashes), prefix.view(np.int64), dealt))
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int64()), pa.array(sizes, pa.int64())]
-                + [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, pa.int64())) for x in flat],
+                [pa.array(x, k) for x, k in zip(zip(*rows) if rows else [[]] * 4, kinds)],
                 ["doc_id", "n", "tokens", "parts"],
             )
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
-            sets = [shingles(text, words).tobytes() for text in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["doc_id", "hashes"])
+            sets = [shingles(text, words) for text in texts]
+            columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array([x.tobytes() for x in sets])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "hashes"])
 
     one_each = classes.select(F.col("first_id").alias("doc_id"))
+    heads_of_sets = stored(
+        texts.mapInArrow(prefixes, "doc_id long, n long, tokens array<long>, parts array<long>").join(
+            one_each, "doc_id", "left_semi"
+        ),
+        "prefixes",
+    )
     rows = (
-        texts.mapInArrow(prefixes, "doc_id long, n long, tokens array<long>, parts array<long>")
-        .join(one_each, "doc_id", "left_semi")
-        .select("doc_id", "n", F.explode(F.arrays_zip("tokens", "parts")).alias("t"))
-        .select("doc_id", "n", F.col("t.tokens").alias("token"), F.col("t.parts").alias("part"))
+        heads_of_sets
+        .select("doc_id", "n", F.posexplode(F.arrays_zip("tokens", "parts")).alias("at", "t"))
+        .select("doc_id", "n", "at", F.col("t.tokens").alias("token"), F.col("t.parts").alias("part"))
     )
+    mate = F.struct("doc_id", "n", "at")
     by_size = Window.partitionBy("token", "part").orderBy("n", "doc_id")
     buckets = stored(
         rows.select(
             "*",
-            F.lag(F.struct("doc_id", "n")).over(by_size).alias("before"),
+            F.lag(mate).over(by_size).alias("before"),
             F.lead("doc_id").over(by_size).alias("after"),
-            F.first(F.struct("doc_id", "n")).over(by_size).alias("first"),
+            F.first(mate).over(by_size).alias("first"),
         ).where("before IS NOT NULL OR after IS NOT NULL OR part > 0"),
         "buckets",
     )
     # the parts of one frequent shingle meet through their first members
-    heads = buckets.where("before IS NULL").select("token", "part", "doc_id", "n")
-    by_part = Window.partitionBy("token").orderBy("part")
+    heads = buckets.where("before IS NULL AND part > 0")
     links = (
         buckets.where("before IS NOT NULL")
-        .select("doc_id", "n", F.explode(F.array("before", "first")).alias("mate"))
-        .unionByName(heads.select("doc_id", "n", F.lag(F.struct("doc_id", "n")).over(by_part).alias("mate")))
-        .select("doc_id", "n", F.col("mate.doc_id").alias("mate_id"), F.col("mate.n").alias("mate_n"))
+        .select("doc_id", "n", "at", F.explode(F.array("before", "first")).alias("mate"))
+        .unionByName(
+            heads.select("doc_id", "n", "at", F.lag(mate).over(Window.partitionBy("token").orderBy("part")).alias("mate"))
+        )
+        .where((F.col("doc_id") != F.col("mate.doc_id")) & _may_link("n", "at", "mate.n", "mate.at", percent))
     )
-    near = links.where((F.col("doc_id") != F.col("mate_id")) & _near_in_size("n", "mate_n", percent))
     first_pairs = stored(
-        near.select(F.least("doc_id", "mate_id").alias("a"), F.greatest("doc_id", "mate_id").alias("b")).distinct(),
+        links.select(F.least("doc_id", "mate.doc_id").alias("a"), F.greatest("doc_id", "mate.doc_id").alias("b")).distinct(),
         "candidates",
     )
-    bucketed = buckets.select("doc_id").distinct()
-    sets = stored(
-        texts.join(bucketed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(full_sets, "doc_id long, hashes binary"),
-        "candidate_sets",
-    )
-    edges = stored(_similar(first_pairs, sets, percent), "links")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        likely = stored(_filtered(pairs, heads_of_sets.withColumnRenamed("tokens", "hashes"), percent, prefixes=True), "candidates")
+        paired = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = stored(texts.join(paired, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, n long, hashes binary"), "sets")
+        return stored(_filtered(likely, sets, percent, prefixes=False).distinct(), "links")
+
+    edges = similar(first_pairs)
     labels = stored(connected_components(edges, "a", "b"), "components")
-    apart = _pairs_apart(buckets, labels, percent).join(first_pairs, ["a", "b"], "left_anti")
-    late = stored(_similar(apart, sets, percent), "links")
+    apart = stored(_pairs_apart(buckets, labels, percent).join(first_pairs, ["a", "b"], "left_anti"), "candidates")
+    late = similar(apart)
     if not late.isEmpty():
         labels = stored(connected_components(edges.union(late), "a", "b"), "components")
 
