@@ -7,7 +7,7 @@ passages rarely make candidates.
 
 1. Documents with equal sets become one class; one of them stands for all.
 2. Documents that share a prefix shingle form a bucket. Its members are first
-   compared along a chain and with the first member, which joins groups of near
+   compared along a chain and with a central one, which joins groups of near
    copies without comparing all their pairs.
 3. Members of one bucket that are still apart, and near enough in size, are
    compared in full. No pair that could link two groups is left out.
@@ -186,10 +186,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: float
     counts = facts.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("docs").alias("docs")).toPandas()
     docs_in_cell = np.zeros(2**CELL_BITS, dtype=np.int64)  # at most one row per cell reaches the driver
     docs_in_cell[counts["cell"].to_numpy(dtype=np.int64)] = counts["docs"].to_numpy(dtype=np.int64)
-    usual = 8 + 2 * docs_in_cell.mean()
-    shared = spark.sparkContext.broadcast(
-        (np.log2(1 + docs_in_cell / usual).astype(np.int8), np.ceil(docs_in_cell / usual / PART_DOCS).astype(np.int32))
-    )
+    # rare shingles fill all cells about alike; what stands out from that comes from frequent ones
+    mean = docs_in_cell.mean()
+    frequent = np.maximum(0, docs_in_cell - mean)
+    order = np.log2(1 + frequent / (4 + 4 * np.sqrt(mean))).astype(np.int8)
+    shared = spark.sparkContext.broadcast((order, np.ceil(frequent / PART_DOCS).astype(np.int32)))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, parts = shared.value
@@ -228,20 +229,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: float
     )
     mate = F.struct("doc_id", "n", "at")
     by_size = Window.partitionBy("token", "part").orderBy("n", "doc_id")
+    # rare shingles come first, so who holds a shared one earliest has the fewest of its own: the others' common origin
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     buckets = stored(
         rows.select(
             "*",
             F.lag(mate).over(by_size).alias("before"),
             F.lead("doc_id").over(by_size).alias("after"),
-            F.first(mate).over(by_size).alias("first"),
+            F.min(F.struct("at", "n", "doc_id")).over(whole).alias("central"),
         ).where("before IS NOT NULL OR after IS NOT NULL OR part > 0"),
         "buckets",
     )
-    # the parts of one frequent shingle meet through their first members
-    heads = buckets.where("before IS NULL AND part > 0")
+    # the parts of one frequent shingle meet through their central members
+    heads = buckets.where("before IS NULL AND part > 0").select("token", "part", "central.*")
     links = (
         buckets.where("before IS NOT NULL")
-        .select("doc_id", "n", "at", F.explode(F.array("before", "first")).alias("mate"))
+        .select("doc_id", "n", "at", F.explode(F.array("before", F.struct("central.doc_id", "central.n", "central.at"))).alias("mate"))
         .unionByName(
             heads.select("doc_id", "n", "at", F.lag(mate).over(Window.partitionBy("token").orderBy("part")).alias("mate"))
         )
