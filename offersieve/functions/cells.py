@@ -69,8 +69,11 @@ def parse_whole_number(c: Column) -> Column:
     ``0012`` and ``12.0`` give 12, ``4.01E12`` gives 4010000000000; ``12.5``,
     ``n/a`` and blank give null.
     """
-    d = _as_decimal(utrim(c))
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    text = utrim(c)
+    d = _as_decimal(text)
+    # the decimal keeps ten places; a digit behind them still makes a fraction
+    cut_off = text.contains(".") & text.rlike(r"\.[0-9]{10}[0-9]*[1-9]$")
+    return F.when((d == F.floor(d)) & ~cut_off, d.try_cast("long"))
 
 
 def parse_barcode(c: Column) -> Column:
@@ -92,7 +95,7 @@ def price_text(c: Column) -> Column:
 
 def parse_price(c: Column) -> Column:
     """A price cell as decimal(18,4), rounded half up; unreadable text gives null."""
-    return F.round(_as_decimal(price_text(c)), 4).try_cast("decimal(18,4)")
+    return price_text(c).try_cast("decimal(18,4)")
 
 
 def qty_plus(c: Column) -> Column:

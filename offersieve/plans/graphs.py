@@ -11,46 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import catalog as cat
+from ..operators.components import connected_components
 from ..operators.ranking import global_rank
 from ..session import materialize, ship_package
 from .pipeline import Screening
 
-# Upper bound on propagation rounds; groups of products converge in a few.
-MAX_ITERATIONS = 200
-
 
 def connected_barcodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every barcode with the smallest barcode reachable through shared listings.
 
-    Min-label propagation on the bipartite graph: each round a listing takes
-    the least label of its barcodes and each barcode the least label of its
-    listings. Rounds stop when no label changes; their number grows with
-    the diameter of the largest group, which is small for products that
-    share a few listings. Each round's labels are checkpointed, so the plan
-    stays short and a lost executor costs at most one round.
+    Each listing links its barcodes to the smallest of them, so a listing of
+    many barcodes gives one link for each, not one for each pair.
     """
-    labels = materialize(nodes.select("barcode", F.col("barcode").alias("label")))
-    for _ in range(MAX_ITERATIONS):
-        per_listing = (
-            edges.join(labels, "barcode")
-            .groupBy("listing_id")
-            .agg(F.min("label").alias("listing_label"))
-        )
-        offered = (
-            edges.join(per_listing, "listing_id")
-            .groupBy("barcode")
-            .agg(F.min("listing_label").alias("via_listing"))
-        )
-        updated = labels.join(offered, "barcode", "left").select(
-            "barcode",
-            F.least("label", "via_listing").alias("label"),
-            (F.col("via_listing") < F.col("label")).alias("changed"),
-        )
-        updated = materialize(updated)
-        if updated.where(F.col("changed")).isEmpty():
-            return updated.select("barcode", "label")
-        labels = updated.select("barcode", "label")
-    raise RuntimeError("barcode groups did not converge")
+    lowest = edges.groupBy("listing_id").agg(F.min("barcode").alias("lowest"))
+    groups = connected_components(edges.join(lowest, "listing_id"), "barcode", "lowest")
+    return nodes.join(groups, nodes["barcode"] == groups["node"], "left").select(
+        "barcode", F.coalesce("component", "barcode").alias("label")
+    )
 
 
 def product_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ class Params:
     ``min_qty``: least stock a line must state (inclusive); unknown stock passes.
     ``max_rank``: sales rank bound (exclusive) for both current and 30-day rank.
     ``allowed_brands``: restricted brands sold anyway.
+    ``drop_restricted``: leave out restricted brands at all.
     ``use_lookup``: add looked-up pairs for barcodes the catalog lacks.
     """
 
@@ -38,6 +39,7 @@ class Params:
     max_rank: int = 250_000
     allowed_brands: tuple[str, ...] = field(default_factory=tuple)
     use_lookup: bool = True
+    drop_restricted: bool = True
 
 
 class Screening:
@@ -66,7 +68,8 @@ class Screening:
 
     @cached_property
     def deny(self) -> DataFrame:
-        return cat.deny_list(self.inputs.brand_restrictions, self.params.allowed_brands)
+        deny = cat.deny_list(self.inputs.brand_restrictions, self.params.allowed_brands)
+        return deny if self.params.drop_restricted else deny.where(F.lit(False))
 
     @cached_property
     def flagged(self) -> DataFrame:

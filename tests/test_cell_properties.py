@@ -49,7 +49,6 @@ def price(text: str | None) -> Decimal | None:
     d = _number(_trim(t).replace(",", "."))
     if d is None or abs(d) >= Decimal(10) ** 28:
         return None
-    d = d.quantize(Decimal("0.0000000001"), rounding=ROUND_HALF_UP)
     rounded = d.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
     return rounded if abs(rounded) < Decimal(10) ** 14 else None
 

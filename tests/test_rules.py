@@ -16,6 +16,8 @@ from offersieve.functions import cells as C
 from offersieve.plans.pipeline import Params, Screening
 from offersieve.sources.tables import SCHEMAS, Inputs
 
+from .conftest import data_dir
+
 T0 = dt.datetime(2025, 1, 1)
 ALIASES = [("ean", "barcode"), ("bezeichnung", "description"), ("preis eur", "price"), ("menge", "qty"), ("marke", "brand")]
 
@@ -164,3 +166,17 @@ def test_file_without_quantity_column_keeps_one_row_per_line(spark):
     s = Screening(inputs(spark, files, lines, catalog=catalog, market=[_market("L1")]))
     rows = sorted((r.first_row_no, r.description, r.qty) for r in s.report.collect())
     assert rows == [(1, "Acme - EDT", None), (2, "Acme - EDT", None)]
+
+
+def test_numbers_are_read_exactly(spark):
+    texts = ["12.00000000001", "12.0000000000000", "1.00004999999", "1.00005"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(C.parse_whole_number(F.col("t")).alias("n"), C.parse_price(F.col("t")).alias("p")).collect()
+    assert [r.n for r in rows] == [None, 12, None, None]
+    assert [str(r.p) for r in rows[2:]] == ["1.0000", "1.0001"]
+
+
+def test_restricted_brands_can_be_kept(spark):
+    folder = data_dir("odd")
+    kept = Screening.read(spark, folder, Params(drop_restricted=False)).flagged
+    assert kept.where("denied").count() == 0 < Screening.read(spark, folder).flagged.where("denied").count()
