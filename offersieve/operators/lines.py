@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
-from .headers import distinct_files, file_layouts
+from .headers import file_layouts
 
 
 def distinct_lines(offer_lines: DataFrame) -> DataFrame:
@@ -50,6 +50,15 @@ def orphan_lines(offer_lines: DataFrame, offer_files: DataFrame) -> DataFrame:
     )
 
 
+#: Fields read from text; ``bad_<field>`` marks a cell with text that gives no value.
+PARSED_FIELDS = ("barcode", "price", "qty")
+
+
+def unparseable_cells(lines: DataFrame) -> DataFrame:
+    """Per offer, the cells with text that give no barcode, price or known quantity."""
+    return lines.groupBy("offer_id").agg(*[F.count_if(f"bad_{f}").alias(f"bad_{f}") for f in PARSED_FIELDS])
+
+
 def _cell(pos: str) -> F.Column:
     return F.try_element_at(F.col("cells"), F.col(pos))
 
@@ -105,7 +114,7 @@ def typed_lines(
         _cell("qty_pos").alias("qty_cell"),
         F.size("cells").alias("n_cells"),
         "n_columns",
-    )
+    ).withColumns({f"bad_{f}": ~C.is_blank(F.col(f"{f}_cell")) & F.col(f).isNull() for f in PARSED_FIELDS})
 
 
 OFFER_LINE_COLUMNS = [
@@ -131,7 +140,3 @@ def load_offer_lines(typed: DataFrame) -> DataFrame:
 def derive_brands(typed: DataFrame) -> DataFrame:
     """Brand used by the restriction check, and whether the description is Hebrew."""
     return typed.select("offer_id", "row_no", "brand", "hebrew")
-
-
-def registered_files(offer_files: DataFrame) -> DataFrame:
-    return distinct_files(offer_files)

@@ -1,10 +1,11 @@
 """Screen typed offer lines: usable barcode, allowed brand, enough stock, merged.
 
-The three filters are evaluated as flags on every line with a usable
-barcode. One aggregation keyed by ``(offer_id, barcode, line_key)`` then
+The three filters are evaluated as flags on every line. One aggregation keyed by ``(offer_id, barcode, line_key)`` then
 yields the clean rows of both kinds of file: ``line_key`` is null in files
 with a quantity column, so all lines of a barcode merge into one row, and
 it is the row number in files without one, so each line stays its own row.
+An offer's lines without a usable barcode form one group with a null barcode,
+which gives no clean row and serves the counts per offer.
 The same groups carry the first description over all lines (kept or not),
 which the report falls back to; a second, much smaller aggregation over the
 groups' shuffle output combines it per (offer_id, barcode). Every aggregate
@@ -18,33 +19,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
+from .lines import PARSED_FIELDS
 
 
-def flag_lines(typed: DataFrame, deny: DataFrame, min_qty: int) -> DataFrame:
-    """Lines with a usable barcode, flagged ``denied``, ``stocked`` and ``kept``.
+def mark_lines(typed: DataFrame, deny: DataFrame, min_qty: int) -> DataFrame:
+    """All lines, flagged ``barcoded``, ``denied``, ``stocked`` and, if they pass all three, ``kept``.
 
     ``denied``: the brand equals a deny-list entry (null brands never match).
     ``stocked``: known quantity at least ``min_qty`` or unknown, per line,
     before any merging (only files with a quantity column can fail it).
     """
     marked = deny.select(F.col("brand"), F.lit(True).alias("denied"))
-    valid = typed.where(C.usable_barcode(F.col("barcode")))
     return (
-        valid.join(marked, "brand", "left")
+        typed.join(marked, "brand", "left")
+        .withColumn("barcoded", F.coalesce(C.usable_barcode(F.col("barcode")), F.lit(False)))
         .withColumn("denied", F.coalesce(F.col("denied"), F.lit(False)))
         .withColumn(
             "stocked",
             ~F.col("has_qty") | F.col("qty").isNull() | (F.col("qty") >= F.lit(min_qty)),
         )
-        .withColumn("kept", ~F.col("denied") & F.col("stocked"))
+        .withColumn("kept", F.col("barcoded") & ~F.col("denied") & F.col("stocked"))
     )
 
 
+def flag_lines(typed: DataFrame, deny: DataFrame, min_qty: int) -> DataFrame:
+    """The marked lines that have a usable barcode."""
+    return mark_lines(typed, deny, min_qty).where("barcoded")
+
+
 def _first_by_row(value: str, condition: F.Column) -> F.Column:
     return F.min_by(F.col(value), F.when(condition, F.col("row_no")))
 
 
-def offer_groups(flagged: DataFrame) -> DataFrame:
+def offer_groups(marked: DataFrame) -> DataFrame:
     """One row per clean-row candidate: (offer_id, barcode, line_key).
 
     Kept-line aggregates give the clean row (``n_kept`` > 0 means it
@@ -53,12 +60,16 @@ def offer_groups(flagged: DataFrame) -> DataFrame:
     """
     kept = F.col("kept")
     has_desc = F.col("description").isNotNull()
-    line_key = F.when(~F.col("has_qty"), F.col("row_no")).alias("line_key")
-    return flagged.groupBy("offer_id", "barcode", line_key).agg(
+    barcode = F.when(F.col("barcoded"), F.col("barcode")).alias("barcode")
+    line_key = F.when(F.col("barcoded") & ~F.col("has_qty"), F.col("row_no")).alias("line_key")
+    return marked.groupBy("offer_id", barcode, line_key).agg(
         F.bool_or("has_qty").alias("has_qty"),
         F.max("file_supplier_id").alias("supplier_id"),
         F.count("*").alias("n_lines"),
+        F.count_if(F.col("barcoded") & ~F.col("denied")).alias("n_allowed"),
         F.count_if(kept).alias("n_kept"),
+        *[F.count_if(f"bad_{f}").alias(f"bad_{f}") for f in PARSED_FIELDS],
+        _first_by_row("brand", kept).alias("brand"),
         F.min(F.when(kept, F.col("row_no"))).alias("first_row_no"),
         _first_by_row("description", kept & has_desc).alias("description"),
         F.min(F.when(has_desc, F.col("row_no"))).alias("any_description_row"),
@@ -72,7 +83,7 @@ def offer_groups(flagged: DataFrame) -> DataFrame:
 
 def barcode_summary(groups: DataFrame) -> DataFrame:
     """Per (offer_id, barcode): its lines, kept lines and first description over all lines."""
-    return groups.groupBy("offer_id", "barcode").agg(
+    return groups.where("barcode IS NOT NULL").groupBy("offer_id", "barcode").agg(
         F.bool_or("has_qty").alias("has_qty"),
         F.max("supplier_id").alias("supplier_id"),
         F.sum("n_lines").alias("n_lines"),

@@ -272,7 +272,7 @@ def report_summary_by_offer(spark: SparkSession, folder: str) -> DataFrame:
 def report_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand: screened report rows, offers, listings, mean buy box and fee."""
     s = Screening.read(spark, folder)
-    brands = s.typed.select("offer_id", F.col("row_no").alias("first_row_no"), "brand")
+    brands = s.groups.where("n_kept > 0").select("offer_id", "first_row_no", "brand")
     rows = s.report.join(brands, ["offer_id", "first_row_no"], "left")
     return rows.groupBy("brand").agg(
         F.count("*").alias("n_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
-from ..session import materialize
+from ..session import stored
 from .pipeline import Screening
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -26,16 +26,14 @@ def approx_distinct_barcodes_by_supplier(
     exact count is expected) are then counted exactly, which touches at most
     ``exact_below`` distinct pairs per supplier per partition.
     """
-    lines = materialize(
-        _barcoded_lines(Screening.read(spark, folder)).select("supplier_id", "barcode")
-    )
-    estimate = lines.groupBy("supplier_id").agg(
+    lines = _barcoded_lines(Screening.read(spark, folder))
+    pairs = stored(lines.select("supplier_id", "barcode").distinct(), "supplier_barcodes")
+    estimate = pairs.groupBy("supplier_id").agg(
         F.approx_count_distinct("barcode", rsd).alias("est")
     )
     small = estimate.where(F.col("est") < exact_below).select("supplier_id")
     exact = (
-        lines.join(small, "supplier_id", "left_semi")
-        .distinct()
+        pairs.join(small, "supplier_id", "left_semi")
         .groupBy("supplier_id")
         .agg(F.count("*").alias("exact"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import cells as C
 from ..operators import catalog as cat
 from ..operators.headers import distinct_files
+from ..session import stored
 from ..sources.tables import Inputs
 from .pipeline import Screening
 
@@ -156,7 +157,7 @@ def catalog_quality(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.count("*"))
     )
     return weighted.agg(
-        F.sum("n_same").cast("long").alias("rows"),
+        F.coalesce(F.sum("n_same"), F.lit(0)).cast("long").alias("rows"),
         *[
             F.coalesce(F.sum(F.when(F.col(f), F.col("n_same"))), F.lit(0)).cast("long").alias(f)
             for f in flags
@@ -170,23 +171,20 @@ def catalog_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offer_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Per offer, how many rows survive each screening stage, from raw rows to report rows."""
+    """Per offer, how many rows survive each screening stage, from raw rows to report rows.
+
+    The funnel is also written for monitoring.
+    """
     s = Screening.read(spark, folder)
     files = distinct_files(s.inputs.offer_files).select("offer_id")
     raw = s.inputs.offer_lines.groupBy("offer_id").agg(F.count("*").alias("raw_rows"))
-    # every typed line once, flagged like clean_offers flags barcoded lines
-    deny = s.deny.select("brand", F.lit(True).alias("denied"))
-    flagged = s.typed.join(deny, "brand", "left")
-    barcoded = C.usable_barcode(F.col("barcode"))
-    allowed = barcoded & F.col("denied").isNull()
-    stocked = ~F.col("has_qty") | F.col("qty").isNull() | (F.col("qty") >= s.params.min_qty)
-    typed = flagged.groupBy("offer_id").agg(
-        F.count("*").alias("lines"),
-        F.count_if(barcoded).alias("with_barcode"),
-        F.count_if(allowed).alias("after_brand"),
-        F.count_if(allowed & stocked).alias("after_stock"),
-    )
-    clean = s.clean.groupBy("offer_id").agg(F.count("*").alias("merged"))
+    stages = s.groups.groupBy("offer_id").agg(
+        F.sum("n_lines").alias("lines"),
+        F.sum(F.when(F.col("barcode").isNotNull(), F.col("n_lines"))).alias("with_barcode"),
+        F.sum("n_allowed").alias("after_brand"),
+        F.sum("n_kept").alias("after_stock"),
+        F.count_if(F.col("n_kept") > 0).alias("merged"),
+    )
     missing = (
         s.clean.select("offer_id", "barcode")
         .distinct()
@@ -196,10 +194,11 @@ def offer_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
     reported = s.report.groupBy("offer_id").agg(F.count("*").alias("report_rows"))
     out = files
-    for part in (raw, typed, clean, missing, reported):
+    for part in (raw, stages, missing, reported):
         out = out.join(part, "offer_id", "left")
     counts = [c for c in out.columns if c != "offer_id"]
-    return out.select(
+    funnel = out.select(
         "offer_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
+    return stored(funnel, "offer_funnel")
 

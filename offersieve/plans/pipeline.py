@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import headers, lines, market, offers, report
-from ..session import materialize
+from ..session import stored
 from ..sources.tables import Inputs
 
 
@@ -79,7 +79,8 @@ class Screening:
     def groups(self) -> DataFrame:
         """Clean-row candidates, written once: clean rows, missing barcodes,
         the description fallback and the summaries all read them."""
-        return materialize(offers.offer_groups(self.flagged))
+        marked = offers.mark_lines(self.typed, self.deny, self.params.min_qty)
+        return stored(offers.offer_groups(marked), "offer_groups")
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -92,7 +93,9 @@ class Screening:
 
     @cached_property
     def clean_barcodes(self) -> DataFrame:
-        return self.clean.select("barcode").distinct()
+        """Barcodes of the clean rows, taken from the kept lines where no one needs the merged rows."""
+        merged = "groups" in self.__dict__
+        return (self.clean if merged else self.flagged.where("kept")).select("barcode").distinct()
 
     # -- listing side -----------------------------------------------------
     @cached_property

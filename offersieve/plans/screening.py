@@ -2,8 +2,9 @@
 
 These are the entry points a data team schedules. Every function reads the
 tables it needs with declared schemas, builds one lazy plan and returns the
-result; jobs whose purpose is to write (exports, quarantine, reports) also
-write their output into a fresh folder under the session's work folder.
+result. What a job publishes (lines, quarantine, counts of bad cells, listings,
+reports, exports) it also writes into a fresh folder under the session's work
+folder, and the result is read from there.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from ..operators import catalog as cat
 from ..operators import headers, lines, market, offers
 from ..operators.ranking import batches
-from ..session import run_dir
+from ..operators.report import REPORT_COLUMNS
+from ..session import run_dir, stored
 from ..sources.tables import Inputs
 from .pipeline import Params, Screening
 
@@ -25,16 +27,35 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_offer_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file register: layout flags, line counts and whether a file can be screened."""
+    """The file register: layout flags, line counts and whether a file can be screened.
+
+    Written as ``file_register``; files that cannot be screened also as ``unusable_files``.
+    """
     t = Inputs.read(spark, folder)
-    return headers.register_offer_files(
+    files = headers.register_offer_files(
         t.offer_files, t.header_aliases, lines.distinct_lines(t.offer_lines)
     )
+    register = stored(files, "file_register")
+    stored(register.where("NOT usable"), "unusable_files")
+    return register
+
+
+def _quarantine(t: Inputs) -> DataFrame:
+    return stored(lines.orphan_lines(t.offer_lines, t.offer_files), "quarantined_lines")
 
 
 def load_offer_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed offer lines of registered files, one per (offer_id, row_no)."""
-    return lines.load_offer_lines(Screening.read(spark, folder).typed)
+    """Typed offer lines of registered files, one per (offer_id, row_no).
+
+    Written as ``typed_lines``, partitioned by offer. Rows of unregistered files go
+    to ``quarantined_lines``, counts of unparseable cells to ``unparseable_cells``.
+    """
+    s = Screening.read(spark, folder)
+    bad = [f"bad_{f}" for f in lines.PARSED_FIELDS]
+    typed = stored(s.typed.select(*lines.OFFER_LINE_COLUMNS, *bad), "typed_lines", ("offer_id",))
+    stored(lines.unparseable_cells(typed), "unparseable_cells")
+    _quarantine(s.inputs)
+    return lines.load_offer_lines(typed)
 
 
 def derive_brands(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,13 +65,17 @@ def derive_brands(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_offer_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: rows of files that were never registered, copies included."""
-    t = Inputs.read(spark, folder)
-    return lines.orphan_lines(t.offer_lines, t.offer_files)
+    return _quarantine(Inputs.read(spark, folder))
 
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed catalog rows without the stale working columns."""
-    return cat.load_catalog(Inputs.read(spark, folder).catalog_entries)
+    """Typed catalog rows without the stale working columns.
+
+    The number of rows whose barcode does not parse is written as ``unparseable_catalog_rows``.
+    """
+    catalog = cat.load_catalog(Inputs.read(spark, folder).catalog_entries)
+    stored(catalog.agg(F.count_if(F.col("barcode").isNull()).alias("bad_barcode")), "unparseable_catalog_rows")
+    return catalog
 
 
 def load_restrictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,13 +89,13 @@ def load_code_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Allowed, stocked lines with a usable barcode, repeated barcodes merged."""
-    return offers.clean_offers(Screening.read(spark, folder).clean)
+    """Allowed, stocked lines with a usable barcode, repeated barcodes merged; written by offer."""
+    return stored(offers.clean_offers(Screening.read(spark, folder).clean), "clean_offers", ("offer_id",))
 
 
 def build_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Sellable barcode-to-listing pairs from the catalog and the lookup."""
-    return Screening.read(spark, folder).listings
+    """Sellable barcode-to-listing pairs from the catalog and the lookup; written as ``listings``."""
+    return stored(Screening.read(spark, folder).listings, "listings")
 
 
 def screen_market(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +103,28 @@ def screen_market(spark: SparkSession, folder: str) -> DataFrame:
     return Screening.read(spark, folder).market
 
 
-def screen_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """The screening report for every offer file (barcode lookup on)."""
-    return Screening.read(spark, folder).report
+def _saved_report(s: Screening) -> DataFrame:
+    """The report, written partitioned by run date and offer, with what could not be read beside it."""
+    report = s.report.withColumn("run_date", F.current_date())
+    saved = stored(report, "screening_report", ("run_date", "offer_id")).select(*REPORT_COLUMNS)
+    bad = [F.sum(f"bad_{f}").alias(f"bad_{f}") for f in lines.PARSED_FIELDS]
+    stored(s.groups.groupBy("offer_id").agg(*bad), "unparseable_cells")
+    _quarantine(s.inputs)
+    return saved
+
+
+def screen_offers(spark: SparkSession, folder: str, params: Params | None = None) -> DataFrame:
+    """The screening report for every offer file (barcode lookup on).
+
+    Written as ``screening_report`` by run date and offer; rows of unregistered files
+    go to ``quarantined_lines``, counts of unparseable cells to ``unparseable_cells``.
+    """
+    return _saved_report(Screening.read(spark, folder, params))
 
 
 def screen_offers_catalog_only(spark: SparkSession, folder: str) -> DataFrame:
     """The screening report using catalog pairs only; the lookup export is not read."""
-    return Screening.read(spark, folder, Params(use_lookup=False)).report
+    return screen_offers(spark, folder, Params(use_lookup=False))
 
 
 def missing_barcode_batches(s: Screening, batch_size: int = 1000) -> DataFrame:
@@ -135,7 +174,3 @@ def market_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Rank and buy-box change from each market export of a listing to the next."""
     return market.market_history_changes(Inputs.read(spark, folder).market_stats)
 
-
-def report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Screening.read(spark, folder).report_rows
-

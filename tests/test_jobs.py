@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pandas as pd
@@ -12,7 +13,8 @@ import pytest
 
 from offersieve.plans import jobs, screening
 from offersieve.plans.pipeline import Screening
-from offersieve.sources.tables import Inputs, table_path
+from offersieve.session import work_dir
+from offersieve.sources.tables import SCHEMAS, Inputs, table_path
 from offersieve.streaming.offer_stream import LineStore, missing_barcode_requests, run_line_stream
 
 from .conftest import data_dir, spark_rows
@@ -92,6 +94,67 @@ def test_upserted_reports_equal_batch_report(spark):
     assert spark_rows(got) == spark_rows(screening.screen_offers(spark, folder))
 
 
+def test_a_batch_that_fails_midway_loses_no_lines(spark, tmp_path, monkeypatch):
+    folder = data_dir("odd")
+    static = Inputs.read(spark, folder)
+    store = LineStore(spark, static, str(tmp_path / "store"))
+    store.apply(static.offer_lines.where("row_no % 2 = 0"), 0, report=False, requests=False)
+    before = spark_rows(store.typed_lines())
+    rest = static.offer_lines.where("row_no % 2 = 1 OR row_no IS NULL")
+
+    def fail_at_manifest(df, name, batch_id, write=store._write):
+        if name == "manifest":
+            raise OSError("stopped")
+        write(df, name, batch_id)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_write", fail_at_manifest)
+        with pytest.raises(OSError):
+            store.apply(rest, 1, report=False, requests=False)
+    assert spark_rows(store.typed_lines()) == before
+    store.apply(rest, 1, report=False, requests=False)
+    assert spark_rows(store.typed_lines()) == spark_rows(screening.load_offer_lines(spark, folder))
+    assert dict(store.typed_lines().dtypes)["offer_id"] == "bigint"
+
+
+def _export(spark, base, name: str, day: int, rank: int) -> str:
+    """A folder whose market table is a made-up export of one listing."""
+    row = ("L1", "title", rank, rank, 5.0, 5.0, 5.0, 1.0, dt.datetime(2026, 1, day))
+    folder = str(base / name)
+    spark.createDataFrame([row], SCHEMAS["market_stats"]).write.parquet(table_path(folder, "market_stats"))
+    return folder
+
+
+def test_each_market_export_counts_once_in_any_order(spark, tmp_path):
+    a, b = _export(spark, tmp_path, "a", 1, 10), _export(spark, tmp_path, "b", 2, 20)
+    for name, exports in {"abb": [a, b, b], "ba": [b, a]}.items():
+        for folder in exports:
+            table = jobs.merge_market_exports_job(spark, folder, str(tmp_path / name))
+        assert [(r.listing_id, r.rank_now, r.n_exports) for r in table.collect()] == [("L1", 20, 2)]
+
+
+def _newest(spark, name: str):
+    """The table ``name`` as a job wrote it last."""
+    return spark.read.parquet(max(glob.glob(os.path.join(work_dir(spark), name, "*")), key=os.path.getmtime))
+
+
+def test_jobs_write_what_they_publish(spark):
+    folder = data_dir("odd")
+    report = screening.screen_offers(spark, folder)
+    written = _newest(spark, "screening_report")
+    assert written.columns[-2:] == ["run_date", "offer_id"] and written.count() == report.count()
+    counts = spark_rows(_newest(spark, "unparseable_cells"))
+    orphans = _newest(spark, "quarantined_lines").count()
+    typed = screening.load_offer_lines(spark, folder)
+    assert _newest(spark, "typed_lines").count() == typed.count()
+    assert spark_rows(_newest(spark, "unparseable_cells")) == counts
+    assert _newest(spark, "quarantined_lines").count() == orphans == screening.orphan_offer_lines(spark, folder).count()
+    register = screening.register_offer_files(spark, folder)
+    assert _newest(spark, "unusable_files").count() == register.where("NOT usable").count()
+    catalog = screening.load_catalog(spark, folder)
+    assert _newest(spark, "unparseable_catalog_rows").first()[0] == catalog.where("barcode IS NULL").count()
+
+
 def test_market_upsert_is_idempotent(spark, tmp_path):
     folder = data_dir("odd")
     current = str(tmp_path / "market")
