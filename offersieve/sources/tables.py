@@ -84,7 +84,25 @@ HEADER_ALIASES = T.StructType(
     ]
 )
 
+SUPPLIER_CURRENCIES = T.StructType(
+    [
+        T.StructField("supplier_id", T.LongType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+    ]
+)
+
+EXCHANGE_RATES = T.StructType(
+    [
+        T.StructField("currency", T.StringType()),
+        T.StructField("quoted_at", T.TimestampType()),
+        T.StructField("rate", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
+    "supplier_currencies": SUPPLIER_CURRENCIES,
+    "exchange_rates": EXCHANGE_RATES,
     "offer_files": OFFER_FILES,
     "offer_lines": OFFER_LINES,
     "catalog_entries": CATALOG_ENTRIES,
@@ -105,7 +123,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """The seven screening inputs as lazily read DataFrames.
+    """The screening inputs as lazily read DataFrames.
 
     A table is opened (its files listed) only when a plan first uses it,
     and nothing is scanned until a query runs; each plan reads only the
