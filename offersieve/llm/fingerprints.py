@@ -9,7 +9,9 @@ alike two documents are.
 Subsets come in levels. Each level halves the terms that the one before takes
 and deals them out to ``SUBSETS`` subsets. A document uses the level at which a
 subset has about one of its terms, and the next one, so that texts of very
-different lengths keep informative hashes.
+different lengths keep informative hashes. One more hash covers all of the
+document's lexicon terms, so that texts which differ in any of them differ in
+their fingerprints.
 """
 
 from __future__ import annotations
@@ -80,7 +82,9 @@ def build_lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = CO
 
 
 def fingerprint(hashes: np.ndarray, lexicon: np.ndarray) -> str:
-    """``level:hashes of the level:hashes of the next``, two hex digits per subset, 00 for an empty one.
+    """``level:hashes of the level:hashes of the next:hash of all terms``.
+
+    Subsets have two hex digits each, 00 for an empty one.
 
     A text without lexicon terms is told by all its terms, and its level starts with ``all``.
     """
@@ -100,11 +104,11 @@ def fingerprint(hashes: np.ndarray, lexicon: np.ndarray) -> str:
         np.add.at(sums, subset[taken], (terms[taken] * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1))
         digest = 1 + (sums * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(40)) % np.uint64(255)
         parts.append(np.where(sums > 0, digest, 0).astype(np.uint8).tobytes().hex())
-    return f"{name}{level}:{parts[0]}:{parts[1]}"
+    return f"{name}{level}:{parts[0]}:{parts[1]}:{xxhash.xxh3_64_hexdigest(terms.tobytes())}"
 
 
 def likeness(one: str, other: str) -> float:
-    """The share of equal hashes among the subsets that either text has terms in, from 0 to 1."""
+    """The share of equal hashes, from 0 to 1: those of the subsets that either text has terms in, and that of all terms."""
     if one == other:
         return 1.0
     (a, *x), (b, *y) = one.split(":"), other.split(":")
@@ -116,7 +120,7 @@ def likeness(one: str, other: str) -> float:
     top = max(low, high)
     p, q = (np.frombuffer(bytes.fromhex(z[top - k]), dtype=np.uint8) for z, k in ((x, low), (y, high)))
     used = (p > 0) | (q > 0)
-    return float(((p == q) & used).sum() / used.sum()) if used.any() else 0.0
+    return float(((p == q) & used).sum() / (used.sum() + 1))  # the hash of all terms differs
 
 
 def edited_text(text: str, following: str) -> str:

@@ -176,6 +176,14 @@ def test_fingerprints_compare_with_edited_and_next(spark, odd_texts):
     assert fingerprints.edited_text("abcde", "xyz") == "abcxy"
 
 
+def test_every_lexicon_term_counts_in_fingerprints():
+    terms = np.unique(np.random.default_rng(3).integers(0, 2**63, 2000).astype(np.uint64))
+    whole = fingerprints.fingerprint(terms, terms)
+    for i in range(0, len(terms), 100):
+        other = fingerprints.fingerprint(np.delete(terms, i), terms)
+        assert other != whole and 0.9 < fingerprints.likeness(whole, other) < 1
+
+
 def test_languages_of_held_out_texts_and_mixtures(spark):
     words = {"aa": "the and of with this that from were".split(), "bb": "der und ist nicht eine auch sich mit".split()}
     rng = random.Random(4)
