@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offersieve.llm.decontamination import contamination
+from offersieve.llm.decontamination import SPAN, contamination
 from offersieve.llm.language import identify_languages, learn_languages
 from offersieve.llm.line_dedup import drop_repeated_lines
 from offersieve.llm.near_duplicates import near_duplicate_groups
@@ -48,8 +48,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark texts."""
-    return _without(docs, contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0"))
+    """Drop documents that hold a passage of the benchmark texts.
+
+    Benchmark texts shorter than a passage are left out: their few words also
+    occur in documents that copied nothing.
+    """
+    words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    items = read_table(spark, folder, "benchmark").where(words >= SPAN)
+    return _without(docs, contamination(docs, items).where("n_hit > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from offersieve.llm import (
     decontamination,
     fingerprints,
@@ -108,6 +109,14 @@ def test_contamination_equals_scan(spark, odd_texts):
         assert (r.n_words, r.n_hit, r.item_ids) == (len(words), len(hit), sorted(ids))
 
 
+def test_short_benchmark_texts_drop_no_documents(spark, tmp_path):
+    passage = prose(7, 12)
+    items = [(1, "Two, words!"), (2, passage), (3, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, ["two words " * 8, prose(8, 20) + " " + passage, None])
+    assert {r.doc_id for r in corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {0, 2}
+
+
 def test_winnowing_finds_every_long_span():
     rng = np.random.default_rng(5)
     text = rng.integers(0, 2**63, 300).astype(np.uint64)
