@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity join of documents on word shingles, by grouped prefixes.
+"""Exact Jaccard similarity join of documents on word shingles, by shared prefix shingles.
 
 Two sets of similarity 0.8 or more share a shingle among the first fifth of
 each, in any order that both follow. The order puts shingles of frequent cells
