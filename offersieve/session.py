@@ -106,3 +106,23 @@ def ship_package(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of ``job``."""
     return f"{work_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+class Workspace:
+    """Tables that one run of a job writes for itself and can remove once its later steps no longer read them."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = run_dir(spark, job)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the table ``name`` and read it back."""
+        df.write.parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that ``keep`` wrote."""
+        jvm = self.spark._jvm
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
