@@ -57,14 +57,18 @@ def load_code_lookups(code_lookups: DataFrame) -> DataFrame:
     EAN codes are used, UPC codes only when the EAN list is null. A 12-digit
     UPC and the same code with a leading zero read as the same long.
     """
+    return dated_lookups(code_lookups).select("listing_id", "barcode")
+
+
+def dated_lookups(code_lookups: DataFrame) -> DataFrame:
+    """The pairs of the lookup export with the time of the first export that named them."""
     codes = F.coalesce(F.col("ean_codes"), F.col("upc_codes"))
-    return (
-        code_lookups.select(
-            C.utrim(F.col("listing_id")).alias("listing_id"),
-            F.explode(C.codes_to_barcodes(codes)).alias("barcode"),
-        )
-        .distinct()
+    pairs = code_lookups.select(
+        C.utrim(F.col("listing_id")).alias("listing_id"),
+        F.explode(C.codes_to_barcodes(codes)).alias("barcode"),
+        "exported_at",
     )
+    return pairs.groupBy("listing_id", "barcode").agg(F.min("exported_at").alias("first_exported_at"))
 
 
 def missing_barcodes(clean_barcodes: DataFrame, catalog: DataFrame) -> DataFrame:

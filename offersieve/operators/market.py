@@ -109,3 +109,16 @@ def market_history_changes(market_stats: DataFrame) -> DataFrame:
         (F.col("rank_now") - F.col("prev_rank")).alias("rank_change"),
         (F.col("buy_box_now") - F.col("prev_buy_box")).alias("buy_box_change"),
     )
+
+
+def last_of_day(market_stats: DataFrame) -> DataFrame:
+    """The rows of each listing's last export of every UTC date, repeats included.
+
+    They are the listing's market data from ``current_from``, the date of the export,
+    until ``current_until``, the date of the next one (null if there is none).
+    """
+    market = clean_market(market_stats).withColumn("current_from", F.to_date("captured_at"))
+    days = market.groupBy("listing_id", "current_from").agg(F.max("captured_at").alias("captured_at"))
+    # a window holds at most one row per date of a listing
+    following = F.lead("current_from").over(Window.partitionBy("listing_id").orderBy("current_from"))
+    return market.join(days.withColumn("current_until", following), ["listing_id", "current_from", "captured_at"])

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
 
+REPORT_SCHEMA = (
+    "offer_id long, first_row_no long, barcode long, listing_id string, description string, qty string, "
+    "price decimal(18,4), fee decimal(18,4), buy_box decimal(18,4), target decimal(18,4), cost decimal(18,4), "
+    "extras map<string,string>"
+)
 REPORT_COLUMNS = [
     "offer_id",
     "first_row_no",
@@ -24,26 +29,32 @@ REPORT_COLUMNS = [
 
 
 def report_rows(
-    clean: DataFrame, listings: DataFrame, market: DataFrame, summary: DataFrame
+    clean: DataFrame,
+    listings: DataFrame,
+    market: DataFrame,
+    summary: DataFrame,
+    valid: Column | None = None,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Report rows with ``supplier_id`` and the pair's ``source`` kept for summaries.
 
     One row per clean row, sellable pair of its barcode and kept market row
-    of the pair's listing; repeated market rows multiply. The description is
-    the catalog sku, else the first description of the barcode among all of
-    the offer's lines (``summary.all_description``). Joins are equi-joins on
+    of the pair's listing; repeated market rows multiply. Joins are equi-joins on
     barcode, listing_id and (offer_id, barcode); AQE picks broadcast or
-    sort-merge per side at run time and splits skewed keys.
+    sort-merge per side at run time and splits skewed keys. ``valid`` is a further
+    condition on the joined rows, ``also`` names further columns to keep.
     """
-    pairs = listings.where(F.col("listing_id").isNotNull()).select(
-        "barcode", "listing_id", "sku", "source"
-    )
-    first_desc = summary.select("offer_id", "barcode", "all_description")
-    joined = (
-        clean.join(pairs, "barcode", "inner")
-        .join(market.select("listing_id", "buy_box", "fee"), "listing_id", "inner")
-        .join(first_desc, ["offer_id", "barcode"], "left")
-    )
+    pairs = listings.where(F.col("listing_id").isNotNull())
+    joined = clean.join(pairs, "barcode").join(market, "listing_id").join(_first_descriptions(summary), ["offer_id", "barcode"], "left")
+    return _laid_out(joined if valid is None else joined.where(valid), also)
+
+
+def _first_descriptions(summary: DataFrame) -> DataFrame:
+    return summary.select("offer_id", "barcode", "all_description")
+
+
+def _laid_out(joined: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The description is the catalog sku, else the first one of the barcode among all of the offer's lines."""
     return joined.select(
         "offer_id",
         "first_row_no",
@@ -59,9 +70,18 @@ def report_rows(
         "extras",
         "supplier_id",
         "source",
+        *also,
     )
 
 
+def offered_listings(clean: DataFrame, listings: DataFrame, summary: DataFrame) -> DataFrame:
+    """Report rows as far as they don't depend on market data: ``fee`` and ``buy_box`` are missing."""
+    pairs = listings.where(F.col("listing_id").isNotNull())
+    joined = clean.join(pairs, "barcode").join(_first_descriptions(summary), ["offer_id", "barcode"], "left")
+    unpriced = F.lit(None).cast("decimal(18,4)")
+    return _laid_out(joined.withColumns({"fee": unpriced, "buy_box": unpriced})).drop("fee", "buy_box")
+
+
 def screen_offers(rows: DataFrame) -> DataFrame:
     """The published report layout."""
     return rows.select(*REPORT_COLUMNS)

@@ -583,3 +583,54 @@ FROM (SELECT barcode, listing_id, sku, prohibited, true AS in_catalog FROM catal
       UNION ALL
       SELECT barcode, listing_id, NULL, NULL, false FROM lookup_pairs)
 GROUP BY barcode, listing_id"""
+
+PRICE_MOVES_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS, _MARKET) + """,
+days AS (
+  SELECT e.listing_id, e.day, min(m.buy_box) AS buy_box
+  FROM (SELECT listing_id, captured_at::DATE AS day, max(captured_at) AS last FROM market_rows GROUP BY ALL) e
+  LEFT JOIN market m ON m.listing_id = e.listing_id AND m.captured_at = e.last
+  GROUP BY ALL
+),
+moves AS (SELECT *, lag(buy_box) OVER (PARTITION BY listing_id ORDER BY day) AS prev_buy_box FROM days)
+SELECT m.day AS changed_on, u.offer_id, m.listing_id,
+       CASE WHEN prev_buy_box IS NULL THEN 'entered' WHEN buy_box IS NULL THEN 'left' ELSE 'repriced' END AS change,
+       prev_buy_box, buy_box
+FROM moves m
+JOIN (SELECT DISTINCT c.offer_id, p.listing_id FROM clean c JOIN listings p USING (barcode)) u USING (listing_id)
+JOIN (SELECT DISTINCT offer_id, received_at::DATE AS received_on FROM offer_files) f ON f.offer_id = u.offer_id
+WHERE buy_box IS DISTINCT FROM prev_buy_box AND received_on < m.day"""
+
+DAILY_REPORTS_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS, _MARKET) + """,
+run_days AS (SELECT DISTINCT offer_id, received_at::DATE AS run_date FROM offer_files),
+exported AS (
+  SELECT {listing} AS listing_id, {code} AS barcode, exported_at::DATE AS exported_on
+  FROM code_lookups, unnest(string_split(coalesce(ean_codes, upc_codes), ',')) AS u(code)
+),
+found AS (
+  SELECT c.barcode, min(d.run_date) AS found_on
+  FROM clean c JOIN run_days d USING (offer_id) JOIN exported e ON e.barcode = c.barcode AND e.exported_on <= d.run_date
+  WHERE c.barcode IN (SELECT barcode FROM missing)
+  GROUP BY c.barcode
+),
+known AS (
+  SELECT barcode, listing_id, sku, DATE '0001-01-01' AS known_on FROM listings WHERE source = 'catalog'
+  UNION ALL
+  SELECT DISTINCT barcode, e.listing_id, NULL, f.found_on
+  FROM found f JOIN exported e USING (barcode) WHERE e.exported_on <= f.found_on
+),
+last_exports AS (
+  SELECT d.run_date, m.listing_id, max(m.captured_at) AS captured_at
+  FROM (SELECT DISTINCT run_date FROM run_days) d JOIN market_rows m ON m.captured_at::DATE <= d.run_date
+  GROUP BY ALL
+)
+SELECT r.run_date, c.offer_id, c.first_row_no, c.barcode, k.listing_id, coalesce(k.sku, t.all_description) AS description,
+       CASE WHEN c.has_qty THEN c.qty::VARCHAR || CASE WHEN c.qty_plus THEN '+' ELSE '' END END AS qty,
+       c.price, m.fee, m.buy_box, NULL::DECIMAL(18,4) AS target, NULL::DECIMAL(18,4) AS cost, c.extras
+FROM clean c
+JOIN run_days r USING (offer_id)
+JOIN known k ON k.barcode = c.barcode AND k.known_on <= r.run_date
+JOIN last_exports l ON l.run_date = r.run_date AND l.listing_id = k.listing_id
+JOIN market m ON m.listing_id = l.listing_id AND m.captured_at = l.captured_at
+LEFT JOIN first_description t ON t.offer_id = c.offer_id AND t.barcode = c.barcode""".format(
+    listing=_trim("listing_id"), code=_whole("code")
+)
