@@ -22,13 +22,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
-    """(ids, texts) of (doc_id, text) batches, about ``SLICE_CHARS`` characters at a time."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], chars: int = SLICE_CHARS
+) -> Iterator[tuple[list[int], list[str]]]:
+    """(ids, texts) of (doc_id, text) batches, about ``chars`` characters at a time."""
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         start, size = 0, 0
         for i, text in enumerate(texts):
             size += len(text)
-            if size >= SLICE_CHARS or i == len(texts) - 1:
+            if size >= chars or i == len(texts) - 1:
                 yield ids[start : i + 1], texts[start : i + 1]
                 start, size = i + 1, 0
