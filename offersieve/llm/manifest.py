@@ -146,7 +146,7 @@ def prove_leaves(leaves: DataFrame) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     own = leaves.select(tree.alias("tree"), *[F.col(f"`{c}`").alias(n) for c, n in names.items()], F.col("leaf").alias("digest"))
     placed, largest = _placed(own, names["doc_id"], "digest")
-    proven = _prove(placed, largest, _prove_sources)
+    proven = _prove(placed, max(largest, 2), _prove_sources)  # one step at least takes the roots back to the leaves
     added = ("proof", "subroot", "root")
     return proven.select(*[F.col(n).alias(c) for c, n in names.items() if c not in added], *added)
 
