@@ -185,7 +185,8 @@ def repeated_runs(docs: DataFrame, collection: int = COLLECTION) -> DataFrame:
     ship_package(spark)
     tables = Workspace(spark, "repeated_spans")
     pieces = tables.keep(docs.mapInArrow(_cut, _PIECES), "pieces")
-    shared = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
+    # what joins with a very frequent anchor is written first, so that Spark can split the join
+    shared = tables.keep(pieces.groupBy("anchor").count().where("count > 1").select("anchor"), "shared_anchors")
     pieces = tables.keep(pieces.join(shared, "anchor", "left_semi"), "shared_pieces")
     tables.drop("pieces")
 
@@ -196,7 +197,7 @@ def repeated_runs(docs: DataFrame, collection: int = COLLECTION) -> DataFrame:
     runs = tables.keep(equal.select("doc_id", "start", "windows"), "equal_pieces")
 
     # of equal pieces one stands for all when pieces that differ are compared
-    variants = kinds.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
+    variants = tables.keep(kinds.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"), "variants")
     differing = kinds.join(variants, "anchor").groupBy("one.doc_id").agg(
         F.collect_list(F.struct("one.start", "one.windows", "one.lead", "anchor", "variants")).alias("pieces")
     )
@@ -213,7 +214,7 @@ def repeated_runs(docs: DataFrame, collection: int = COLLECTION) -> DataFrame:
     many = texts.where(F.col("variants") > collection)
     if not many.isEmpty():
         single = tables.keep(many.mapInArrow(_single_windows, _PIECES), "windows")
-        shared = single.groupBy("anchor", "digest").count().where("count > 1")
+        shared = tables.keep(single.groupBy("anchor", "digest").count().where("count > 1"), "shared_windows")
         runs = runs.unionByName(single.join(shared, ["anchor", "digest"], "left_semi").select("doc_id", "start", "windows"))
     return runs
 
