@@ -67,3 +67,20 @@ def batches(
             " ",
         ).alias(list_name),
     )
+
+
+def places_in_groups(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Add ``place``, each row's position from 1 by ``value`` in its group, and ``n``, the group's rows.
+
+    No task needs to hold a group, however large it is.
+    """
+    ranked = global_rank(df, [F.col(c) for c in (*groups, value)], "_rank")
+    sizes = ranked.groupBy(*groups).agg(F.min("_rank").alias("_first"), F.count("*").alias("n"))
+    return ranked.join(sizes, groups).withColumn("place", F.col("_rank") - F.col("_first") + 1).drop("_rank", "_first")
+
+
+def medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, n, median): the exact median of ``value`` per group, the mean of the middle two if ``n`` is even."""
+    middle = F.col("place").isin(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)
+    placed = places_in_groups(df.select(group, value), [group], value).where(middle)
+    return placed.groupBy(group).agg(F.first("n").alias("n"), F.avg(value).alias("median"))
