@@ -9,11 +9,11 @@ with the logarithm of the number of words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +28,10 @@ SLOT_BITS = 15
 ROUNDS = 12
 PENALTY = 2.0
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 _CACHE_WORDS = 300_000
+# Log-likelihoods further below a word's best language count as this, so that none becomes zero.
+_FARTHEST = -600.0
 
 
 def trigram_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +95,7 @@ class LanguageMixture:
         peak = words.max(axis=1)
         if peak.sum() - single[best] <= penalty:
             return shares, certainty
-        likely = np.exp(words - peak[:, None])
+        likely = np.exp(np.maximum(words - peak[:, None], _FARTHEST))
         chosen, reached = [best], single[best]
         while len(chosen) < len(single):
             gains = np.array(

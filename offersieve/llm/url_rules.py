@@ -2,8 +2,10 @@
 
 URLs that a fixed rule judges are labelled examples. FP-growth finds the
 combinations of URL tokens that occur often with a verdict; those of high
-confidence become rules. An inverted index from token to mined rules judges the
-other URLs: a rule applies when all its tokens are there, and the most
+confidence become rules. Tokens that occur in just the same labelled URLs are one item, since the
+examples can't tell them apart; so a long path doesn't give a rule for every
+subset of its parts. An inverted index from item to mined rules judges the
+other URLs: a rule applies when a token of each of its items is there, and the most
 confident one decides. URLs with the same tokens are matched once.
 """
 
@@ -55,27 +57,42 @@ def url_tokens() -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, parts), lambda x: ~x.endswith(":"))))
 
 
+def url_items(labelled: DataFrame) -> DataFrame:
+    """(token, item): tokens in the same URLs of ``labelled`` share an item, named by the first of them."""
+    url = F.xxhash64("tokens").cast("decimal(38,0)")
+    seen = labelled.select(F.explode("tokens").alias("token"), url.alias("url")).groupBy("token")
+    places = seen.agg(F.count("*").alias("n"), F.sum("url").alias("urls"))
+    names = places.groupBy("n", "urls").agg(F.min("token").alias("item"))
+    return places.join(names, ["n", "urls"]).select("token", "item")
+
+
+def with_items(token_sets: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the distinct ``items`` of ``tokens``; rows without any are left out."""
+    named = token_sets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(items, "token")
+    return token_sets.join(named.groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items")), "tokens")
+
+
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """(rule_id, tokens, verdict, confidence) mined from ``labelled`` (tokens, verdict).
+    """(rule_id, items, verdict, confidence) mined from ``labelled`` (items, verdict).
 
-    A rule is dropped if one with fewer tokens and the same verdict is as confident.
+    A rule is dropped if one with fewer items and the same verdict is as confident.
     """
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    items = labelled.select(F.array_append("items", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
     rules = stored(
         model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
         .select(
             F.xxhash64(F.array_sort("antecedent"), "consequent").alias("rule_id"),
-            F.array_sort("antecedent").alias("tokens"),
+            F.array_sort("antecedent").alias("items"),
             F.expr("substring(consequent[0], 9)").alias("verdict"),
             "confidence",
         ),
         "url_rules",
     )
-    index = rules.select("rule_id", "verdict", "confidence", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    small = index.select(F.col("rule_id").alias("by"), F.col("verdict").alias("v"), F.col("confidence").alias("c"), F.col("size").alias("s"), "token")
+    index = rules.select("rule_id", "verdict", "confidence", F.size("items").alias("size"), F.explode("items").alias("item"))
+    small = index.select(F.col("rule_id").alias("by"), F.col("verdict").alias("v"), F.col("confidence").alias("c"), F.col("size").alias("s"), "item")
     implied = (
-        index.join(small, "token")
+        index.join(small, "item")
         .where("v = verdict AND c >= confidence AND s < size")
         .groupBy("rule_id", "by")
         .agg(F.count("*").alias("shared"), F.first("s").alias("s"))
@@ -98,14 +115,16 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     )
     labelled = parsed.where("fixed IS NOT NULL").select("tokens", F.col("fixed").alias("verdict"))
     token_sets = stored(parsed.where("fixed IS NULL").select("tokens").distinct(), "url_tokens")
-    mined = mine_rules(labelled) if not labelled.isEmpty() else None
-    if mined is None:
+    if labelled.isEmpty():
         found = token_sets.select("tokens", F.lit(default).alias("mined"))
     else:
-        index = mined.select("rule_id", "verdict", "confidence", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+        items = stored(url_items(labelled), "url_items")
+        mined = mine_rules(with_items(labelled, items))
+        index = mined.select("rule_id", "verdict", "confidence", F.size("items").alias("size"), F.explode("items").alias("item"))
         found = (
-            token_sets.select("tokens", F.explode("tokens").alias("token"))
-            .join(index, "token")
+            with_items(token_sets, items)
+            .select("tokens", F.explode("items").alias("item"))
+            .join(index, "item")
             .groupBy("tokens", "rule_id", "size", "verdict", "confidence")
             .agg(F.count("*").alias("shared"))
             .where("shared = size")

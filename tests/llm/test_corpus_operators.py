@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from offersieve.llm import (
@@ -60,9 +61,16 @@ def odd_texts():
     ]
 
 
+def plain_shingles(text):
+    """Every run of five words, or all words of a shorter text."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
+    size = min(5, len(words))
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if words else set()
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_texts):
     rows = near_duplicates.near_duplicate_groups(documents(spark, odd_texts)).collect()
-    sets = [set(near_duplicates.shingles(t or "").tolist()) for t in odd_texts]
+    sets = [plain_shingles(t) for t in odd_texts]
     parent = list(range(len(sets)))
 
     def find(i):
@@ -205,6 +213,11 @@ def test_languages_of_held_out_texts_and_mixtures(spark):
     assert [r.lang_pred for r in rows] == ["bb", "aa", "und", "und", "aa"]
     assert rows[1].languages == ["aa", "bb"] and abs(rows[1].shares[0] - 2 / 3) < 0.1
     assert language.learn_languages(documents(spark, [None, "x"])) is None
+    # one word of hundreds of letters per language, and number signs, which are no letters
+    unspaced = ["".join(rng.choices(words[x], k=120)) for x in ("aa", "bb", "aa")]
+    rows = sorted(language.identify_languages(documents(spark, [" ".join(unspaced), "½ ²", "½ and the ²"]), model).collect())
+    assert rows[0].lang_pred == "aa" and rows[0].languages == ["aa", "bb"] and rows[0].score > 0.5
+    assert [r.lang_pred for r in rows[1:]] == ["und", "aa"]
 
 
 def test_quality_from_positive_and_unlabelled_texts(spark):
@@ -242,6 +255,27 @@ def test_url_rules(spark):
     ]
 
 
+def test_mined_url_rules(spark):
+    """Pages under /shop/ are blocked and others allowed wherever a fixed rule decides."""
+    long_path = "/".join(f"part{chr(97 + i % 26)}{'x' * (i // 26)}" for i in range(40))
+    urls = [f"http://a{i}.org/{'shop' if i % 2 else 'news'}/{chr(97 + i % 7)}" for i in range(50)] + [f"http://long.org/{long_path}"]
+    new = ["http://x.net/shop/1", "http://x.net/news/1", "http://x.net/other", "http://x.net/partc", "http://x.net/shop/news"]
+    rules = (("org", "/", "allow"), ("org", "/shop/", "block"))
+    rows = [(i, u, "x", "y") for i, u in enumerate(urls + new)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, items string, token string")
+    found = sorted(url_rules.judge_urls(pages, rules, default="block").select("page_id", "verdict").collect())
+    assert [r.verdict for r in found[:51]] == ["block" if "/shop/" in u else "allow" for u in urls]
+    assert [r.verdict for r in found[51:54]] == ["block", "allow", "block"] and found[54].verdict == "allow"
+
+
+def test_pipeline_leaves_no_scraps_of_copies(spark):
+    lines = [prose(i, 12) for i in range(40)]
+    copy = [*lines[:20], "only this line of the copy is new, the rest is not", *lines[21:]]
+    texts = ["\n".join(lines), "\n".join(copy), lines[0] + "\n" + prose(99, 60), None, ""]
+    kept = sorted(corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts).withColumn("n_chars", F.lit(1)), "").collect())
+    assert [r.doc_id for r in kept] == [0, 2, 3, 4] and kept[1].text == prose(99, 60)
+
+
 def test_empty_tables(spark, tokenizer_path, tmp_path):
     docs = documents(spark, ["x"]).where("false")
     assert near_duplicates.near_duplicate_groups(docs).isEmpty()
