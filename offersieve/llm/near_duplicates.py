@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..session import ship_package, stored
+from ..session import Workspace, ship_package, stored
 from .tables import read_table, text_slices, texts_of
 
 WORDS = 5
@@ -91,28 +91,21 @@ def _set_facts(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(scan, "doc_id long, n long, digest binary, cell int, docs long")
 
 
-def _hashes(value: pa.Scalar) -> np.ndarray:
-    """A set or prefix as stored: the bytes of its hashes, or a list of them as signed numbers."""
-    if pa.types.is_binary(value.type):
-        return np.frombuffer(value.as_buffer(), dtype=np.int64)
-    return value.values.to_numpy()
-
-
-def _filtered(pairs: DataFrame, sets: DataFrame, percent: int, prefixes: bool) -> DataFrame:
+def _filtered(pairs: DataFrame, sets: DataFrame, percent: int, words: int | None = None) -> DataFrame:
     """The pairs (a, b) whose ``sets`` (doc_id, n, hashes) share enough.
 
-    Whole sets must be similar enough. Of prefixes, the least overlap is what
-    the sizes ask for, less what may lie behind the prefixes.
+    ``hashes`` are prefixes, of which the least overlap is what the sizes ask for, less
+    what may lie behind the prefixes. With ``words`` they are whole texts, cut into shingles here: a text
+    takes less room on its way than the hashes of its shingles.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for a, b, n_x, n_y in zip(batch[2], batch[3], batch[4].to_pylist(), batch[5].to_pylist()):
-                x, y = _hashes(a), _hashes(b)
+                x, y = (shingles(v.as_py(), words) if words else v.values.to_numpy() for v in (a, b))
                 least = -(-(n_x + n_y) * percent // (100 + percent))
-                if prefixes:
-                    least = max(1, least - max(n_x - len(x), n_y - len(y)))
+                least = max(1, least - max(n_x - len(x), n_y - len(y)))  # less only where prefixes are compared
                 both = np.sort(np.concatenate([x, y]))
                 keep.append(np.count_nonzero(both[1:] == both[:-1]) >= least)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -209,12 +202,6 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: float
                 ["doc_id", "n", "tokens", "parts"],
             )
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
-            sets = [shingles(text, words) for text in texts]
-            columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array([x.tobytes() for x in sets])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "hashes"])
-
     one_each = classes.select(F.col("first_id").alias("doc_id"))
     heads_of_sets = stored(
         texts.mapInArrow(prefixes, "doc_id long, n long, tokens array<long>, parts array<long>").join(
@@ -255,21 +242,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, similarity: float
         "candidates",
     )
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        likely = stored(_filtered(pairs, heads_of_sets.withColumnRenamed("tokens", "hashes"), percent, prefixes=True), "candidates")
+    tables = Workspace(spark, "compared_texts")
+
+    def similar(pairs: DataFrame, step: str) -> DataFrame:
+        likely = stored(_filtered(pairs, heads_of_sets.withColumnRenamed("tokens", "hashes"), percent), "candidates")
         paired = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(texts.join(paired, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, n long, hashes binary"), "sets")
-        return stored(_filtered(likely, sets, percent, prefixes=False).distinct(), "links")
+        sizes = heads_of_sets.select("doc_id", "n").join(paired, "doc_id")
+        sets = tables.keep(texts.join(sizes, "doc_id").select("doc_id", "n", F.col("text").alias("hashes")), step)
+        links = stored(_filtered(likely, sets, percent, words).distinct(), "links")
+        tables.drop(step)
+        return links
 
-    edges = similar(first_pairs)
+    edges = similar(first_pairs, "first")
     labels = stored(connected_components(edges, "a", "b"), "components")
     apart = stored(_pairs_apart(buckets, labels, percent).join(first_pairs, ["a", "b"], "left_anti"), "candidates")
-    late = similar(apart)
+    late = similar(apart, "late")
     if not late.isEmpty():
         labels = stored(connected_components(edges.union(late), "a", "b"), "components")
 
-    joined = classes.join(labels, classes["first_id"] == labels["node"], "left").select(
-        "digest", F.coalesce("component", "first_id").alias("component_id")
+    # written first, so that Spark can split the join where very many documents have equal sets
+    joined = stored(
+        classes.join(labels, classes["first_id"] == labels["node"], "left").select(
+            "digest", F.coalesce("component", "first_id").alias("component_id")
+        ),
+        "classes",
     )
     return all_sets.join(joined, "digest", "left").select(
         "doc_id",
