@@ -36,9 +36,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return _without(docs, found.where((F.size("shares") == 0) | (F.element_at("shares", 1) < 0.5)))
 
 
+#: A document that shares all but this part of its text with earlier ones is a copy of them.
+OWN_TEXT = 0.2
+
+
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave a line that documents share only in the first of them; documents left without text go."""
-    kept = drop_repeated_lines(docs).where("text != '' OR n_dropped = 0")
+    """Leave a line that documents share only in the first of them.
+
+    Documents of which hardly anything is left go as a whole: what remains of a near copy are
+    the few lines in which it differs, and they make no text.
+    """
+    length = F.char_length(F.coalesce("text", F.lit("")))
+    kept = drop_repeated_lines(docs.withColumn("whole", length)).where(
+        (F.col("n_dropped") == 0) | (F.char_length("text") > F.lit(OWN_TEXT) * F.col("whole"))
+    )
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
