@@ -63,6 +63,17 @@ def _as_decimal(text: Column) -> Column:
     return text.try_cast("decimal(38,10)")
 
 
+def _decimal_places(text: Column) -> Column:
+    """Places that a number's last digit other than 0 stands behind the decimal point, once its exponent is applied."""
+    form = r"^[+-]?([0-9]*)\.?([0-9]*)"
+    fraction = F.regexp_extract(text, form, 2)
+    digits = F.concat(F.regexp_extract(text, form, 1), fraction)
+    exponent = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    significant = F.rtrim(digits, F.lit("0"))
+    trailing_zeros = F.length(digits) - F.length(significant)
+    return F.when(significant == "", 0).otherwise(F.length(fraction) - exponent - trailing_zeros)
+
+
 def parse_whole_number(c: Column) -> Column:
     """Read trimmed text as a number and keep it as a long if it is whole.
 
@@ -72,7 +83,7 @@ def parse_whole_number(c: Column) -> Column:
     text = utrim(c)
     d = _as_decimal(text)
     # the decimal keeps ten places; a digit behind them still makes a fraction
-    cut_off = text.contains(".") & text.rlike(r"\.[0-9]{10}[0-9]*[1-9]$")
+    cut_off = text.rlike("[.eE]") & (_decimal_places(text) > 10)
     return F.when((d == F.floor(d)) & ~cut_off, d.try_cast("long"))
 
 

@@ -278,9 +278,9 @@ def report_by_brand(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count_distinct("offer_id").alias("n_offers"),
         F.count_distinct("listing_id").alias("n_listings"),
-        # exact decimal means, so the result does not depend on summation order
-        F.avg("buy_box").cast("double").alias("avg_buy_box"),
-        F.avg("fee").cast("double").alias("avg_fee"),
+        # sums of decimals are exact, so the means do not depend on the order of rows
+        (F.sum("buy_box").cast("double") / F.count("buy_box")).alias("avg_buy_box"),
+        (F.sum("fee").cast("double") / F.count("fee")).alias("avg_fee"),
     )
 
 

@@ -5,18 +5,29 @@ from __future__ import annotations
 
 import pytest
 
+from offersieve.operators import offers
+from offersieve.operators.market import last_of_day
 from offersieve.plans import analytics, diagnostics, screening
+from offersieve.plans.barcode_repair import repair_barcodes
+from offersieve.plans.brand_mentions import brand_mentions
 from offersieve.plans.pipeline import Screening
 
 from .conftest import data_dir
 
+# the plans themselves; jobs that write their result return only a scan of it
+PLANS = {
+    "typed lines": lambda s: s.typed,
+    "clean-row groups": lambda s: offers.offer_groups(offers.mark_lines(s.typed, s.deny, s.params.min_qty)),
+    "missing barcodes": lambda s: s.missing,
+    "listings": lambda s: s.listings,
+    "market": lambda s: s.market,
+    "report": lambda s: s.report,
+    "named brands": lambda s: brand_mentions(s.typed, s.inputs.brand_restrictions),
+    "repaired barcodes": lambda s: repair_barcodes(s.typed, s.inputs.catalog_entries),
+    "last market rows": lambda s: last_of_day(s.inputs.market_stats),
+}
+
 JOBS = {
-    "load_offer_lines": screening.load_offer_lines,
-    "clean_offers": screening.clean_offers,
-    "build_listings": screening.build_listings,
-    "screen_market": screening.screen_market,
-    "screen_offers": screening.screen_offers,
-    "offer_funnel": diagnostics.offer_funnel,
     "offer_quality_summary": diagnostics.offer_quality_summary,
     "barcode_supplier_count": analytics.barcode_supplier_count,
     "supplier_price_changes": analytics.supplier_price_changes,
@@ -46,19 +57,32 @@ def _plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_plan_has_no_funnel_or_cartesian(spark, name):
-    df = JOBS[name](spark, data_dir("sf0.01"))
+def _check(name: str, df) -> None:
     plan = _plan_text(df)
+    assert "Join" in plan or "Aggregate" in plan or name == "market", f"{name}: nothing but a scan"
     for word in FORBIDDEN:
         assert word not in plan, f"{name}: {word}"
     assert _single_partition_exchanges(plan) == []
 
 
-def test_typed_lines_read_only_needed_columns(spark):
+@pytest.mark.parametrize("name", sorted(PLANS))
+def test_plan_has_no_funnel_or_cartesian(spark, name):
+    _check(name, PLANS[name](Screening.read(spark, data_dir("sf0.01"))))
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_plan_of_job_has_no_funnel_or_cartesian(spark, name):
+    _check(name, JOBS[name](spark, data_dir("sf0.01")))
+
+
+def test_scans_read_only_needed_columns(spark):
     s = Screening.read(spark, data_dir("sf0.01"))
-    plan = _plan_text(s.typed.select("offer_id", "barcode"))
-    assert "ReadSchema: struct<offer_id:bigint,row_no:bigint,supplier_id:bigint,cells" in plan or "cells" in plan
+    lines = _plan_text(s.typed.select("offer_id", "barcode"))
+    schemas = [part.split("\n")[0] for part in lines.split("ReadSchema: ")[1:]]
+    scan = next(x for x in schemas if "row_no" in x)
+    assert "cells" in scan and "supplier_id" not in next(x for x in schemas if "headers" in x)
+    catalog = _plan_text(s.listings).split("ReadSchema: ")[1:]
+    assert all("avg_fq" not in x.split("\n")[0] for x in catalog)
     market = _plan_text(screening.screen_market(spark, data_dir("sf0.01")))
     assert "LessThan(rank_now,250000)" in market
     assert "title" not in market.split("ReadSchema:")[1].split("\n")[0]

@@ -173,6 +173,10 @@ def test_numbers_are_read_exactly(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(C.parse_whole_number(F.col("t")).alias("n"), C.parse_price(F.col("t")).alias("p")).collect()
     assert [r.n for r in rows] == [None, 12, None, None]
+    powers = ["1.000000000001E1", "1.000000000001e12", "1000000000000E-12", "5E-11", "1.20E1", "4.01E12", "0.0E-20", "12E", "0.000000000001E12"]
+    df = spark.createDataFrame(enumerate(powers), "i int, t string")
+    found = {r.t: r.n for r in df.select("t", C.parse_whole_number(F.col("t")).alias("n")).collect()}
+    assert [found[t] for t in powers] == [None, 1000000000001, 1, None, 12, 4010000000000, 0, None, 1]
     assert [str(r.p) for r in rows[2:]] == ["1.0000", "1.0001"]
 
 
