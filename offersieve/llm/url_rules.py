@@ -69,7 +69,9 @@ def url_items(labelled: DataFrame) -> DataFrame:
 def with_items(token_sets: DataFrame, items: DataFrame) -> DataFrame:
     """Add the distinct ``items`` of ``tokens``; rows without any are left out."""
     named = token_sets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(items, "token")
-    return token_sets.join(named.groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items")), "tokens")
+    # written first, so that Spark can split the join where very many URLs have the same tokens
+    sets = stored(named.groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items")), "url_item_sets")
+    return token_sets.join(sets, "tokens")
 
 
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
