@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..functions import cells as C
 from ..operators import catalog as cat
 from ..operators.headers import distinct_files
+from ..operators.market import clean_market, market_tests
+from ..operators.offers import mark_lines
 from ..session import stored
 from ..sources.tables import Inputs
 from .pipeline import Screening
@@ -202,3 +204,32 @@ def offer_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
     return stored(funnel, "offer_funnel")
 
+
+def explain_offer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every line whether its product reached the report and, if not, what stopped it first."""
+    s = Screening.read(spark, folder)
+    tests = market_tests(clean_market(s.inputs.market_stats), s.params.max_rank)
+    market = tests.groupBy("listing_id").agg(
+        F.bool_or("rank_ok").alias("ranked"), F.bool_or(F.col("rank_ok") & F.col("priced")).alias("kept_row")
+    )
+    pairs = s.merged_pairs.where("listing_id != ''").withColumn("sellable", ~F.col("prohibited").eqNullSafe(1))
+    sellable = lambda test: F.bool_or(F.col("sellable") & F.coalesce(test, F.lit(False)))
+    products = pairs.join(market, "listing_id", "left").groupBy("barcode").agg(
+        F.bool_or("sellable").alias("any_sellable"),
+        sellable(F.col("ranked").isNotNull()).alias("any_market"),
+        sellable(F.col("ranked")).alias("any_ranked"),
+        sellable(F.col("kept_row")).alias("any_kept"),
+    )
+    outcome = (
+        F.when(~F.col("barcoded"), "no_barcode")
+        .when(F.col("denied"), "restricted_brand")
+        .when(~F.col("stocked"), "low_stock")
+        .when(F.col("any_sellable").isNull(), "no_listing")
+        .when(~F.col("any_sellable"), "prohibited")
+        .when(~F.col("any_market"), "no_market_data")
+        .when(~F.col("any_ranked"), "rank")
+        .when(~F.col("any_kept"), "price_or_fee")
+        .otherwise("reported")
+    )
+    lines = mark_lines(s.typed, s.deny, s.params.min_qty)
+    return lines.join(products, "barcode", "left").select("offer_id", "row_no", "barcode", outcome.alias("outcome"))

@@ -634,3 +634,20 @@ JOIN market m ON m.listing_id = l.listing_id AND m.captured_at = l.captured_at
 LEFT JOIN first_description t ON t.offer_id = c.offer_id AND t.barcode = c.barcode""".format(
     listing=_trim("listing_id"), code=_whole("code")
 )
+
+EXPLAINED_LINES_SQL = _with(_FILES, _LINES, _CLEAN, _LISTINGS, _MARKET) + """,
+products AS (
+  SELECT p.barcode, bool_or(p.prohibited IS DISTINCT FROM 1) AS sellable,
+         count(m.captured_at) FILTER (WHERE p.prohibited IS DISTINCT FROM 1) AS n_rows,
+         count(*) FILTER (WHERE p.prohibited IS DISTINCT FROM 1 AND rank_now < 250000 AND rank_30d < 250000) AS n_ranked,
+         count(*) FILTER (WHERE p.prohibited IS DISTINCT FROM 1 AND rank_now < 250000 AND rank_30d < 250000
+                            AND bb IS NOT NULL AND fba_fee IS NOT NULL) AS n_kept
+  FROM merged_pairs p LEFT JOIN market_rows m USING (listing_id) WHERE p.listing_id <> '' GROUP BY p.barcode
+)
+SELECT t.offer_id, t.row_no, t.barcode,
+       CASE WHEN f.row_no IS NULL THEN 'no_barcode' WHEN f.denied THEN 'restricted_brand' WHEN NOT f.stocked THEN 'low_stock'
+            WHEN p.barcode IS NULL THEN 'no_listing' WHEN NOT p.sellable THEN 'prohibited' WHEN n_rows = 0 THEN 'no_market_data'
+            WHEN n_ranked = 0 THEN 'rank' WHEN n_kept = 0 THEN 'price_or_fee' ELSE 'reported' END AS outcome
+FROM typed t
+LEFT JOIN flags f ON f.offer_id = t.offer_id AND f.row_no = t.row_no
+LEFT JOIN products p ON p.barcode = t.barcode"""
