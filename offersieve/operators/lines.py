@@ -72,8 +72,20 @@ def typed_lines(
     ``received_at``, ``n_cells``, ``n_columns``, ``hebrew``) feed quality
     reports; Catalyst prunes them from plans that do not use them.
     """
+    return type_lines(distinct_lines(offer_lines), offer_files, header_aliases)
+
+
+def line_versions(offer_lines: DataFrame) -> DataFrame:
+    """Every version of a line once, in the layout of ``distinct_lines``: re-delivered lines keep their earlier ones."""
+    return offer_lines.dropDuplicates(["offer_id", "row_no", "loaded_at"]).select(
+        "*", F.col("loaded_at").alias("first_loaded_at"), F.lit(1).cast("long").alias("n_copies")
+    )
+
+
+def type_lines(lines: DataFrame, offer_files: DataFrame, header_aliases: DataFrame) -> DataFrame:
+    """Read the cells of lines from ``distinct_lines`` or ``line_versions`` by the layout of their file."""
     layouts = file_layouts(offer_files, header_aliases)
-    lines = distinct_lines(offer_lines).join(
+    lines = lines.join(
         layouts.withColumnRenamed("supplier_id", "file_supplier_id"), "offer_id", "inner"
     )
     description = _cell("description_pos")

@@ -84,13 +84,15 @@ layouts AS (
   GROUP BY ALL
 )""".format(alias_name=_norm("alias"), header_name=_norm("f.headers[r.col_no]"))
 
-_LINES = """
+_LATEST_LINES = """
 dl AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY offer_id, row_no ORDER BY loaded_at DESC) AS rn,
            min(loaded_at) OVER (PARTITION BY offer_id, row_no) AS first_loaded_at
     FROM offer_lines) WHERE rn = 1
-),
+)"""
+
+_TYPED_LINES = """
 cells AS (
   SELECT l.offer_id, l.row_no, l.supplier_id, y.supplier_id AS file_supplier_id, y.received_at,
          l.loaded_at, l.first_loaded_at, y.brand_mode, y.n_columns, len(l.cells) AS n_cells,
@@ -127,6 +129,8 @@ typed AS (
     ws=_WS_CLASS[1:-1],
 )
 
+_LINES = _LATEST_LINES + "," + _TYPED_LINES
+
 _CLEAN = """
 deny AS (
   SELECT DISTINCT nullif({brand}, '') AS brand FROM brand_restrictions WHERE nullif({brand}, '') IS NOT NULL
@@ -651,3 +655,35 @@ SELECT t.offer_id, t.row_no, t.barcode,
 FROM typed t
 LEFT JOIN flags f ON f.offer_id = t.offer_id AND f.row_no = t.row_no
 LEFT JOIN products p ON p.barcode = t.barcode"""
+
+# every version of a line is typed, and each day of an offer takes the latest ones until then
+LATE_CHANGES_SQL = _with(
+    _FILES,
+    "dl AS (SELECT DISTINCT ON (offer_id, row_no, loaded_at) *, loaded_at AS first_loaded_at FROM offer_lines)",
+    _TYPED_LINES,
+    _CLEAN,
+) + """,
+days AS (
+  SELECT offer_id, day, lag(day) OVER (PARTITION BY offer_id ORDER BY day) AS prev_day
+  FROM (SELECT DISTINCT offer_id, loaded_at::DATE AS day FROM typed)
+),
+held AS (
+  SELECT d.day, t.offer_id, t.row_no, max(t.loaded_at) AS loaded_at
+  FROM days d JOIN typed t ON t.offer_id = d.offer_id AND t.loaded_at::DATE <= d.day
+  GROUP BY ALL
+),
+products AS (
+  SELECT h.day, offer_id, f.barcode, min(f.price) AS price, sum(f.qty)::BIGINT AS qty
+  FROM held h JOIN flags f USING (offer_id, row_no, loaded_at) WHERE f.kept GROUP BY ALL
+),
+after AS (SELECT d.offer_id, d.day, p.barcode, p.price, p.qty FROM days d JOIN products p USING (offer_id, day)),
+before AS (
+  SELECT d.offer_id, d.day, p.barcode, p.price, p.qty FROM days d JOIN products p ON p.offer_id = d.offer_id AND p.day = d.prev_day
+)
+SELECT day AS changed_on, offer_id, barcode,
+       CASE WHEN b.offer_id IS NULL THEN 'added' WHEN a.offer_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.price AS prev_price, a.price, b.qty AS prev_qty, a.qty
+FROM after a FULL JOIN before b USING (offer_id, day, barcode)
+JOIN files r USING (offer_id)
+WHERE day > r.received_at::DATE
+  AND (a.offer_id IS NULL OR b.offer_id IS NULL OR a.price IS DISTINCT FROM b.price OR a.qty IS DISTINCT FROM b.qty)"""
