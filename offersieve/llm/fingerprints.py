@@ -6,16 +6,16 @@ several randomised subsets of the lexicon. A subset's hash stays the same as
 long as none of its terms comes or goes, so the share of equal hashes tells how
 alike two documents are.
 
-Subsets come in levels. Each level halves the terms that the one before takes
-and deals them out to ``SUBSETS`` subsets. A document uses the level at which a
-subset has about one of its terms, and the next one, so that texts of very
-different lengths keep informative hashes. One more hash covers all of the
-document's lexicon terms, so that texts which differ in any of them differ in
-their fingerprints.
+The subsets are the same for all texts and come in levels. The first level deals
+out the whole lexicon to ``SUBSETS`` subsets, and each further one deals out a
+quarter of the terms of the one before. So a long text has small subsets that an
+edit leaves alone, a short one has large subsets in which it has terms at all,
+and every term counts in at least one hash.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 from collections import Counter
@@ -33,7 +33,8 @@ from .tables import read_table, text_slices, texts_of
 # Shares of all documents that a lexicon term is found in. The lower one bounds
 # the lexicon: it has at most (distinct terms of an average document) / RAREST terms.
 RAREST, COMMONEST = 0.0005, 0.2
-SUBSETS = 64
+SUBSETS, LEVELS = 48, 5
+_DEPTHS = np.array([2**32 >> 2 * k for k in range(LEVELS - 1, 0, -1)], dtype=np.uint64)
 
 _TERM = re.compile(r"\w+")
 _COUNTED_TERMS = 400_000
@@ -82,45 +83,45 @@ def build_lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = CO
 
 
 def fingerprint(hashes: np.ndarray, lexicon: np.ndarray) -> str:
-    """``level:hashes of the level:hashes of the next:hash of all terms``.
+    """One byte for the terms in each subset, 0 for none, level by level in base 64; then a hash of all terms.
 
-    Subsets have two hex digits each, 00 for an empty one.
-
-    A text without lexicon terms is told by all its terms, and its level starts with ``all``.
+    A text without lexicon terms is told by all its terms, and its fingerprint starts with ``all:``.
     """
     at = np.minimum(np.searchsorted(lexicon, hashes), max(0, len(lexicon) - 1))
     terms = hashes[lexicon[at] == hashes] if len(lexicon) else hashes[:0]
-    name = "" if len(terms) else "all"
+    name = "" if len(terms) else "all:"
     terms = terms if len(terms) else hashes
-    level = max(0, int(np.ceil(np.log2(max(1, len(terms)) / SUBSETS))))
     mixed = terms * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
     subset = (mixed >> np.uint64(40)).astype(np.int64) % SUBSETS
-    depth = mixed & np.uint64(0xFFFFFFFF)
-    parts = []
-    for k in (level, level + 1):
-        taken = depth < np.uint64(2**32 >> k)
-        sums = np.zeros(SUBSETS, dtype=np.uint64)
-        np.add.at(sums, subset[taken], (terms[taken] * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1))
-        digest = 1 + (sums * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(40)) % np.uint64(255)
-        parts.append(np.where(sums > 0, digest, 0).astype(np.uint8).tobytes().hex())
-    return f"{name}{level}:{parts[0]}:{parts[1]}:{xxhash.xxh3_64_hexdigest(terms.tobytes())}"
+    deepest = LEVELS - 1 - np.searchsorted(_DEPTHS, mixed & np.uint64(0xFFFFFFFF), side="right")
+    sums = np.zeros((LEVELS, SUBSETS), dtype=np.uint64)
+    np.add.at(sums, (deepest, subset), (terms * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1))
+    # a term of a level is in all levels before it too
+    sums = np.cumsum(sums[::-1], axis=0, dtype=np.uint64)[::-1]
+    digests = 1 + (sums * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(40)) % np.uint64(255)
+    packed = base64.b64encode(np.where(sums > 0, digests, 0).astype(np.uint8).tobytes()).decode()
+    return f"{name}{packed}:{xxhash.xxh3_64_hexdigest(terms.tobytes())}"
 
 
 def likeness(one: str, other: str) -> float:
-    """The share of equal hashes, from 0 to 1: those of the subsets that either text has terms in, and that of all terms."""
+    """The share of equal hashes, from 0 to 1, among the subsets that either text has terms in.
+
+    It is taken from the smallest subsets of which at least half are in use, and
+    the next smaller ones: larger ones differ after any edit. The hash of all terms counts as one more.
+    """
     if one == other:
         return 1.0
-    (a, *x), (b, *y) = one.split(":"), other.split(":")
-    if a.startswith("all") != b.startswith("all"):
+    if one.startswith("all:") != other.startswith("all:"):
         return 0.0
-    low, high = int(a.removeprefix("all")), int(b.removeprefix("all"))
-    if abs(low - high) > 1:
-        return 0.0  # one has over twice the other's terms
-    top = max(low, high)
-    p, q = (np.frombuffer(bytes.fromhex(z[top - k]), dtype=np.uint8) for z, k in ((x, low), (y, high)))
-    used = (p > 0) | (q > 0)
-    return float(((p == q) & used).sum() / (used.sum() + 1))  # the hash of all terms differs
+    a, b = (
+        np.frombuffer(base64.b64decode(x.removeprefix("all:").split(":")[0]), dtype=np.uint8).reshape(LEVELS, SUBSETS)
+        for x in (one, other)
+    )
+    used = (a > 0) | (b > 0)
+    level = max(0, int((2 * used.sum(axis=1) >= SUBSETS).sum()) - 1)
+    a, b, used = (x[level : level + 2] for x in (a, b, used))
+    return float(((a == b) & used).sum() / (used.sum() + 1))  # the hash of all terms differs
 
 
 def edited_text(text: str, following: str) -> str:

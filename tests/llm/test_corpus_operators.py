@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import io
 import os
 import random
@@ -201,6 +202,36 @@ def test_every_lexicon_term_counts_in_fingerprints():
         assert other != whole and 0.9 < fingerprints.likeness(whole, other) < 1
 
 
+@pytest.mark.parametrize("n", [10, 60, 300, 2000, 20_000])
+def test_fingerprints_tell_half_edited_texts_from_others(n):
+    """All texts are hashed by the same subsets of the lexicon, whatever their size."""
+    rng = np.random.default_rng(n)
+    lexicon = np.unique(rng.integers(0, 2**63, 200_000).astype(np.uint64))
+    edited, others = [], []
+    for _ in range(40):
+        terms, new = (np.sort(rng.choice(lexicon, n, replace=False)) for _ in range(2))
+        half = np.union1d(rng.choice(terms, n // 2, replace=False), new[: n - n // 2])
+        own = fingerprints.fingerprint(terms, lexicon)
+        edited.append(fingerprints.likeness(own, fingerprints.fingerprint(half, lexicon)))
+        others.append(fingerprints.likeness(own, fingerprints.fingerprint(new, lexicon)))
+    assert np.mean(edited) > 0.12 and np.mean(others) < 0.12 * np.mean(edited) + 0.06
+
+
+def test_subset_hashes_equal_plain_hashing():
+    """A subset's byte depends on the lexicon terms of that subset alone."""
+    rng = np.random.default_rng(5)
+    lexicon = np.unique(rng.integers(0, 2**63, 3000).astype(np.uint64))
+    terms = np.sort(rng.choice(lexicon, 100, replace=False))
+    read = lambda x: np.frombuffer(base64.b64decode(x.split(":")[0]), dtype=np.uint8)
+    whole = read(fingerprints.fingerprint(terms, lexicon))
+    alone = np.array([read(fingerprints.fingerprint(terms[i : i + 1], lexicon)) > 0 for i in range(len(terms))])
+    assert ((whole > 0) == alone.any(axis=0)).all()
+    assert (alone[:, : fingerprints.SUBSETS].sum(axis=1) == 1).all()  # the first level holds every term once
+    for i in range(len(terms)):
+        changed = read(fingerprints.fingerprint(np.delete(terms, i), lexicon)) != whole
+        assert not (changed & ~alone[i]).any() and changed.any()
+
+
 def test_languages_of_held_out_texts_and_mixtures(spark):
     words = {"aa": "the and of with this that from were".split(), "bb": "der und ist nicht eine auch sich mit".split()}
     rng = random.Random(4)
