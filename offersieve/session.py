@@ -66,20 +66,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+def stored(df: DataFrame, name: str, by: tuple[str, ...] = (), compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 
     Later readers scan only the columns they need, the plan starts anew at
     the written table, and a lost executor costs no recomputation. With ``by``
     the table is partitioned by these columns; rows are rebalanced first, so a
-    partition is one file, or several if it is very large.
+    partition is one file, or several if it is very large. ``compression`` can be
+    ``zstd`` for tables full of digests, which then take about half the room.
     """
     path = run_dir(df.sparkSession, name)
     read = df.sparkSession.read.schema(df.schema)
     if not by:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return read.parquet(path)
-    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path, compression=compression)
     return read.parquet(path).select(df.columns)
 
 
