@@ -190,6 +190,7 @@ def compare_with_next(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(scan, f"{_KINDS}, first string, last string"),
         "fingerprints",
+        compression="zstd",
     )
     # two rows for each task: the window over them stays small
     edges = compared.where("first IS NOT NULL OR last IS NOT NULL").select("doc_id", "first", "last")
