@@ -91,3 +91,11 @@ def test_price_parsing_matches_rule(spark, texts):
 def test_quantity_parsing_matches_rule(spark, texts):
     assert _parsed(spark, texts, C.parse_qty) == [qty(t) for t in texts]
     assert _parsed(spark, texts, C.qty_plus) == [t is not None and _trim(t).endswith("+") for t in texts]
+
+
+def test_numbers_are_told_from_other_text_as_a_cast_does(spark):
+    texts = ["1", "+1.", "-.5", ".", "", " 7 ", "1e3", "1E+3", "1e", "e3", "12d", "NaN", "Infinity", "1,5", "٣٤", "\x017\x02", "1 2", "--1", "0x1", "7\n", "7 ", "1.2.3", "1e-400", "9" * 45, None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        C.as_decimal(F.col("t")).alias("got"), F.col("t").try_cast("decimal(38,10)").alias("want")
+    )
+    assert all(r.got == r.want for r in rows.collect())
