@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
+from ..session import stored
 
 
 def check_digit_ok(code: Column) -> Column:
@@ -43,12 +44,15 @@ def repair_barcodes(lines: DataFrame, catalog_entries: DataFrame) -> DataFrame:
     """
     known = cat.catalog_pairs(catalog_entries).where("barcode > 0").select("barcode").distinct()
     codes = lines.where("barcode > 0").groupBy(F.col("barcode").alias("code")).agg(F.count("*").alias("n_lines"))
+    # written, as the digit by digit checks would otherwise read the cell anew for every digit
+    known, codes = stored(known, "known_barcodes"), stored(codes, "offered_codes")
     wrong = codes.where(~check_digit_ok(F.col("code"))).join(known, F.col("code") == F.col("barcode"), "left_anti")
     keyed = [
         df.withColumn("key", F.explode(_deletion_keys(F.col(c).cast("string"))))
         for df, c in ((wrong, "code"), (known.where(check_digit_ok(F.col("barcode"))), "barcode"))
     ]
-    pairs = keyed[0].join(keyed[1], "key").where(_one_error(F.col("code").cast("string"), F.col("barcode").cast("string")))
-    pairs = pairs.select("code", "barcode", "n_lines").distinct()
-    n_candidates = pairs.groupBy("code").agg(F.count("*").alias("n_candidates"))
-    return pairs.join(n_candidates, "code").select("code", "barcode", "n_lines", "n_candidates")
+    # merged, as the planner takes the many keys for no larger than their codes and would broadcast them
+    pairs = keyed[0].join(keyed[1].hint("merge"), "key").where(_one_error(F.col("code").cast("string"), F.col("barcode").cast("string")))
+    # a code has a few hundred neighbours at most
+    candidates = pairs.groupBy("code", "n_lines").agg(F.collect_set("barcode").alias("found"))
+    return candidates.select("code", F.explode("found").alias("barcode"), "n_lines", F.size("found").cast("long").alias("n_candidates"))

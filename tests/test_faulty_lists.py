@@ -89,6 +89,15 @@ def test_repaired_barcodes_equal_comparison_of_all_pairs(spark):
     assert {tuple(r) for r in got.collect()} == {(c, k, codes.count(c), n_candidates[c]) for c, k in pairs} and len(pairs) > 100
 
 
+def test_keys_of_repaired_barcodes_are_not_broadcast(spark):
+    """Each barcode has a key for every digit, too many to pass through one process."""
+    entries = spark.createDataFrame([("4006381333931", "L", None, None, *[None] * 5)], Screening.read(spark, data_dir("odd")).inputs.catalog_entries.schema)
+    got = repair_barcodes(spark.createDataFrame([(4006381333932,)], "barcode long"), entries)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+    assert [tuple(r) for r in got.collect()] == [(4006381333932, 4006381333931, 1, 1)]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_usual_price_is_the_median_over_other_suppliers(spark, seed):
     rng = random.Random(seed)
