@@ -38,8 +38,6 @@ _CANDIDATE = {
 }
 _ANY = r"[0-9@]"
 
-# At most about so many labelled candidates train the trees, and as many set the threshold.
-TRAINING_SPANS = 20_000
 PRECISION = 0.98
 _FEATURES = ["kind_no", "digits", "length", "separators", "luhn", "small_parts", "plus", "brackets", "groups", "first_digit", "word_before", "digit_before", "digit_after"]
 
@@ -108,9 +106,11 @@ def _features(spans: DataFrame) -> DataFrame:
         "digit_before": flag(F.col("before").rlike(r"[0-9]")),
         "digit_after": flag(F.col("after").rlike(r"[0-9]")),
     }
-    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        spans.withColumns({k: v.cast("double") for k, v in values.items()})
-    )
+    return spans.withColumns({k: v.cast("double") for k, v in values.items()})
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)
 
 
 def _selected(candidates: DataFrame, certain: DataFrame) -> DataFrame:
@@ -118,19 +118,20 @@ def _selected(candidates: DataFrame, certain: DataFrame) -> DataFrame:
     whole = certain.select("doc_id", "kind", "start", "end", F.col("passes").cast("double").alias("label"))
     judged = _features(candidates).join(whole, ["doc_id", "kind", "start", "end"], "left")
     labelled = judged.where("label IS NOT NULL")
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return candidates.limit(0).withColumn("score", F.lit(0.0))
-    share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(1_000_000)) / 1e6
-    rate = min(1.0, 2 * TRAINING_SPANS / sum(counts.values()))
-    sample = stored(labelled.where(share < rate).select("features", "label", (share < rate / 2).alias("train")), "span_labels")
-    train = sample.where("train")
-    if train.select("label").distinct().count() < 2:
+    # Every labelled candidate counts, half of them in training and half for the threshold.
+    # Spans of one format have equal features: they are one row, weighted by their number.
+    train = F.pmod(F.xxhash64("doc_id", "start"), F.lit(2)) == 0
+    formats = stored(
+        labelled.groupBy(*_FEATURES, "label", train.alias("train")).agg(F.count("*").cast("double").alias("spans")),
+        "span_labels",
+    )
+    learnt, left_out = (_vectors(formats.where(c)) for c in ("train", "NOT train"))
+    if learnt.select("label").distinct().count() < 2:
         return candidates.limit(0).withColumn("score", F.lit(0.0))
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(train.coalesce(1))  # a bounded sample
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=1, weightCol="spans").fit(learnt)
     score = vector_to_array("probability")[1]
-    levels = trees.transform(sample.where("NOT train")).groupBy(F.floor(score * 100).alias("level")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("n")
+    levels = trees.transform(left_out).groupBy(F.floor(score * 100).alias("level")).agg(
+        F.sum(F.col("label") * F.col("spans")).alias("right"), F.sum("spans").alias("n")
     )
     threshold, right, n = 1.01, 0.0, 0
     for row in sorted(levels.collect(), reverse=True):
@@ -139,7 +140,7 @@ def _selected(candidates: DataFrame, certain: DataFrame) -> DataFrame:
             break
         threshold = row["level"] / 100
     return (
-        trees.transform(judged.where("label IS NULL"))
+        trees.transform(_vectors(judged.where("label IS NULL")))
         .withColumn("score", score)
         .where(F.col("score") >= max(threshold, 0.5))
         .select("doc_id", "kind", "start", "end", "score")

@@ -276,6 +276,20 @@ def test_personal_data_spans(spark):
     }
 
 
+def test_personal_data_learns_from_all_labelled_spans(spark, monkeypatch):
+    """Addresses are made up for the test; those with a part above 255 are labelled wrong."""
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "concat('from 10.0.', id % 300, '.1 on') AS text")
+    learnt, fit = [], personal_data.GBTClassifier.fit
+
+    def recorded(trees, rows):
+        learnt.append(rows.agg(F.sum(trees.getWeightCol())).first()[0] if trees.isSet("weightCol") else rows.count())
+        return fit(trees, rows)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", recorded)
+    assert personal_data.personal_data_spans(docs).count() == sum(i % 300 <= 255 for i in range(100_000))
+    assert len(learnt) == 1 and 49_000 < learnt[0] < 51_000  # the other half sets the threshold
+
+
 def test_url_rules(spark):
     urls = [None, "no scheme", "http://Example.ORG/es/1", "https://a.example.org/en/12?x", "http://b.org", "http://b.org/", "x://c.com/de/?a#b"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
