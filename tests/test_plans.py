@@ -75,6 +75,11 @@ def test_plan_of_job_has_no_funnel_or_cartesian(spark, name):
     _check(name, JOBS[name](spark, data_dir("sf0.01")))
 
 
+def test_missing_barcodes_are_known_without_parsing_lines_again(spark):
+    s = Screening.read(spark, data_dir("sf0.01"))
+    assert "cells" not in _plan_text(s.missing) and "cells" not in _plan_text(s.listings)
+
+
 def test_scans_read_only_needed_columns(spark):
     s = Screening.read(spark, data_dir("sf0.01"))
     lines = _plan_text(s.typed.select("offer_id", "barcode"))
