@@ -7,7 +7,7 @@ import pytest
 
 from offersieve.operators import offers
 from offersieve.operators.market import last_of_day
-from offersieve.plans import analytics, diagnostics, screening
+from offersieve.plans import analytics, diagnostics, pipeline, screening
 from offersieve.plans.barcode_repair import repair_barcodes
 from offersieve.plans.brand_mentions import brand_mentions
 from offersieve.plans.pipeline import Screening
@@ -80,6 +80,15 @@ def test_missing_barcodes_are_known_without_parsing_lines_again(spark):
     assert "cells" not in _plan_text(s.missing) and "cells" not in _plan_text(s.listings)
 
 
+def test_lines_are_shuffled_once_for_clean_rows(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(pipeline, "stored", lambda df, *_, **__: plans.append(_plan_text(df)) or df)
+    Screening.read(spark, data_dir("sf0.01")).groups
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning(offer_id" in line and "row_no" not in line]
+    assert len(shuffles) == 2  # the lines and the files
+    assert not any("Exchange hashpartitioning" in line and ("row_no" in line or "barcode" in line) for line in plans[0].splitlines())
+
+
 def test_scans_read_only_needed_columns(spark):
     s = Screening.read(spark, data_dir("sf0.01"))
     lines = _plan_text(s.typed.select("offer_id", "barcode"))
