@@ -89,6 +89,13 @@ def test_lines_are_shuffled_once_for_clean_rows(spark, monkeypatch):
     assert not any("Exchange hashpartitioning" in line and ("row_no" in line or "barcode" in line) for line in plans[0].splitlines())
 
 
+def test_stored_lines_are_typed_without_a_shuffle(spark):
+    typed = Screening(Screening.read(spark, data_dir("sf0.01")).inputs, single=True).typed
+    assert "Exchange hashpartitioning(offer_id" in _plan_text(typed) and "row_no" not in "".join(
+        line for line in _plan_text(typed).splitlines() if "Exchange" in line
+    )
+
+
 def test_scans_read_only_needed_columns(spark):
     s = Screening.read(spark, data_dir("sf0.01"))
     lines = _plan_text(s.typed.select("offer_id", "barcode"))
