@@ -57,9 +57,9 @@ def build_lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = CO
 
         def rows() -> pa.RecordBatch:
             hashes = np.fromiter((xxhash.xxh3_64_intdigest(t.encode()) for t in found), dtype=np.uint64, count=len(found))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(list(found.values()), pa.int64())], ["term", "docs"]
-            )
+            docs = np.fromiter(found.values(), dtype=np.int64, count=len(found))
+            order = np.argsort(hashes)  # neighbours then share their first bytes, which compresses better
+            return pa.RecordBatch.from_arrays([pa.array(hashes[order].view(np.int64)), pa.array(docs[order])], ["term", "docs"])
 
         for _, texts in text_slices(batches):
             for text in texts:
