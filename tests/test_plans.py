@@ -96,6 +96,13 @@ def test_stored_lines_are_typed_without_a_shuffle(spark):
     )
 
 
+@pytest.mark.parametrize("field", ["barcode", "qty", "price", "brand"])
+def test_cells_are_read_by_short_expressions(spark, field):
+    # the JVM doesn't compile a generated method that is too large, and each place that names a cell adds to it
+    plan = _plan_text(Screening.read(spark, data_dir("sf0.01")).typed.select(field))
+    assert max(line.count(f"{field}_pos") for line in plan.splitlines()) <= 8
+
+
 def test_scans_read_only_needed_columns(spark):
     s = Screening.read(spark, data_dir("sf0.01"))
     lines = _plan_text(s.typed.select("offer_id", "barcode"))
