@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
+from ..operators.lines import typed_lines
 from ..session import stored
+from ..sources.tables import Inputs
 from .pipeline import Screening
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -84,12 +86,25 @@ def sample_offer_lines(spark: SparkSession, folder: str, n: int = 20, seed: int
     per-offer threshold (expected ~``2n + 10√n + 20`` of them) are ranked.
     An offer left with fewer candidates than it needs, which is very
     unlikely, is ranked over all its lines, so the result is always exact.
+    Drawing needs only the lines' numbers; the cells of the drawn lines alone are read.
     """
-    typed = Screening.read(spark, folder).typed
-    keyed = typed.withColumn("key", F.xxhash64(F.lit(seed), "offer_id", "row_no"))
+    inputs = Inputs.read(spark, folder)
+    numbers = inputs.offer_lines.select("offer_id", "row_no").distinct()
+    registered = inputs.offer_files.select("offer_id").distinct()
+    drawn = stored(_draw(stored(numbers.join(registered, "offer_id", "left_semi"), "line_numbers"), n, seed), "drawn_lines")
+    picked = drawn.select(F.col("offer_id").alias("_offer"), F.col("row_no").alias("_row"))
+    is_drawn = (F.col("offer_id") == F.col("_offer")) & F.col("row_no").eqNullSafe(F.col("_row"))
+    lines = inputs.offer_lines.join(picked, is_drawn, "left_semi")
+    return typed_lines(lines, inputs.offer_files, inputs.header_aliases).select(
+        "offer_id", "row_no", "barcode", "description", "price", "qty", "brand"
+    )
+
+
+def _draw(numbers: DataFrame, n: int, seed: int) -> DataFrame:
+    keyed = numbers.withColumn("key", F.xxhash64(F.lit(seed), "offer_id", "row_no"))
     # the hash as a fraction of its range, in [0, 1)
     keyed = keyed.withColumn("u", F.col("key").cast("double") / F.lit(2.0**64) + F.lit(0.5))
-    sizes = typed.groupBy("offer_id").agg(F.count("*").alias("n_lines"))
+    sizes = numbers.groupBy("offer_id").agg(F.count("*").alias("n_lines"))
     margin = 2 * n + 10 * n**0.5 + 20
     with_size = keyed.join(sizes, "offer_id")
     threshold = F.least(F.lit(1.0), F.lit(margin) / F.col("n_lines"))
@@ -105,8 +120,4 @@ def sample_offer_lines(spark: SparkSession, folder: str, n: int = 20, seed: int
     )
     # a window per offer over its candidates only: bounded by the threshold
     order = Window.partitionBy("offer_id").orderBy("key", "row_no")
-    return (
-        pool.withColumn("pick", F.row_number().over(order))
-        .where(F.col("pick") <= n)
-        .select("offer_id", "row_no", "barcode", "description", "price", "qty", "brand")
-    )
+    return pool.withColumn("pick", F.row_number().over(order)).where(F.col("pick") <= n).select("offer_id", "row_no")

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from offersieve.operators.lines import typed_lines
 from offersieve.plans import approximate, screening
 from offersieve.plans import screening_sql as S
 
@@ -80,3 +81,10 @@ def test_sample_takes_min_n_lines_per_offer_and_repeats_with_seed(spark, folder)
     assert sorted(first) != sorted(other)
     keys = {(r.offer_id, r.row_no) for r in lines.select("offer_id", "row_no").collect()}
     assert {(r.offer_id, r.row_no) for r in first} <= keys
+
+
+def test_sample_reads_the_cells_of_drawn_lines_only(spark, monkeypatch):
+    path, read = data_dir("sf0.01"), []
+    monkeypatch.setattr(approximate, "typed_lines", lambda lines, *layouts: read.append(lines) or typed_lines(lines, *layouts))
+    sample = approximate.sample_offer_lines(spark, path, n=5)
+    assert read[0].select("offer_id", "row_no").distinct().count() == sample.count()
