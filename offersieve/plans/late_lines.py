@@ -68,7 +68,7 @@ class MergedLists:
         """
         path = f"{self.root}/versions/batch_id={batch_id}"
         typed = L.type_lines(L.line_versions(batch), self.inputs.offer_files, self.inputs.header_aliases)
-        typed.select(_VERSION_COLUMNS).write.mode("overwrite").parquet(path)
+        typed.select(_VERSION_COLUMNS).write.mode("overwrite").parquet(path, compression="zstd")
 
         known = self.versions()
         landed = self.spark.read.schema(_VERSIONS).parquet(path).select(_LINE).distinct()
@@ -77,21 +77,26 @@ class MergedLists:
         # a line counts for the product of its latest version, which needn't be the touched one
         lines = barcoded.join(touched, _PRODUCT, "left_semi").select(_LINE).distinct()
         value = F.struct(*[c for c in _VERSION_COLUMNS if c not in _LINE])
+        # versions and the lines sought are dealt out by offer together: one shuffle serves picking, ordering and merging.
+        # The touched offers are one number for each price list, few enough to be sent to every task.
+        in_touched = known.join(F.broadcast(touched.select("offer_id").distinct()), "offer_id", "left_semi")
         latest = (
-            known.join(lines, _LINE, "left_semi")
+            in_touched.unionByName(lines.withColumn("sought", F.lit(True)), allowMissingColumns=True)
+            .repartition("offer_id")
             .groupBy(_LINE)
-            .agg(F.max_by(value, "loaded_at").alias("latest"))
+            .agg(F.max_by(value, "loaded_at").alias("latest"), F.max("sought").alias("sought"))
+            .where("sought")
             .select(*_LINE, "latest.*")
-            .join(touched, _PRODUCT, "left_semi")
         )
-        merged = offers.clean_rows(offers.offer_groups(self._marked(latest)))
+        merged = offers.clean_rows(offers.offer_groups(self._marked(latest))).join(touched, _PRODUCT, "left_semi")
         self._lists.replace(touched.select(_product()), rows=merged.select(_product(), *offers.CLEAN_COLUMNS))
 
     def changes(self) -> DataFrame:
         """Products that lines landing after the day of their price list added, removed or changed, per UTC date."""
         # the last version of a line on a date holds until the date of the next one
         value = F.struct("barcode", "price", "qty", "has_qty", "brand")
-        by_day = self.versions().groupBy(*_LINE, F.to_date("loaded_at").alias("since")).agg(F.max_by(value, "loaded_at").alias("last"))
+        versions = self.versions().repartition("offer_id")
+        by_day = versions.groupBy(*_LINE, F.to_date("loaded_at").alias("since")).agg(F.max_by(value, "loaded_at").alias("last"))
         following = F.lead("since").over(Window.partitionBy(_LINE).orderBy("since"))
         held = self._marked(by_day.withColumn("until", following).select(*_LINE, "since", "until", "last.*")).where("kept")
         # spans of equal dates are summed up first: a product has no more of them than pairs of dates, however many lines

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from offersieve.operators import offers
+from offersieve.plans import late_lines
 from offersieve.plans.late_lines import MergedLists, follow_offer_lines
 from offersieve.plans.pipeline import Screening
-from offersieve.sources.tables import OFFER_LINES
+from offersieve.sources.tables import OFFER_LINES, Inputs
 
-from .conftest import spark_rows
+from .conftest import data_dir, spark_rows
 from .test_price_lists import day, offer, tables
 
 FILES = [offer(1, 1, day(1)), offer(2, 2, day(1))]
@@ -78,3 +79,14 @@ def test_stream_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
     follow_offer_lines(spark, landing, again)
     assert seen(again) == CHANGES
     assert spark_rows(again.rows()) == full_load(inputs, spark)
+
+
+def test_versions_are_shuffled_once_to_merge_products(spark, tmp_path, monkeypatch):
+    plans, merge = [], late_lines.offers.offer_groups
+    monkeypatch.setattr(
+        late_lines.offers, "offer_groups", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or merge(df)
+    )
+    inputs = Inputs.read(spark, data_dir("sf0.001"))
+    late_lines.MergedLists(spark, str(tmp_path), inputs).add_lines(inputs.offer_lines, 0)
+    after_dealing_out = plans[0].split("RepartitionByExpression")[0]
+    assert after_dealing_out != plans[0] and "LeftSemi" not in after_dealing_out
