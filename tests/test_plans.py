@@ -89,6 +89,20 @@ def test_lines_are_shuffled_once_for_clean_rows(spark, monkeypatch):
     assert not any("Exchange hashpartitioning" in line and ("row_no" in line or "barcode" in line) for line in plans[0].splitlines())
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plans as they are for tables that are all too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lines_are_typed_with_one_shuffle_however_many_files_there_are(spark, no_broadcasts):
+    plan = _plan_text(Screening.read(spark, data_dir("sf0.01")).typed)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(offer_id" in line]
+    assert "SortMergeJoin" in plan and not any("row_no" in line for line in exchanges)
+
+
 def test_stored_lines_are_typed_without_a_shuffle(spark):
     typed = Screening(Screening.read(spark, data_dir("sf0.01")).inputs, single=True).typed
     assert "Exchange hashpartitioning(offer_id" in _plan_text(typed) and "row_no" not in "".join(
