@@ -88,6 +88,15 @@ def test_replaying_a_batch_changes_nothing(spark, streamed, tmp_path):
     assert spark_rows(store.report()) == first == spark_rows(screening.screen_offers(spark, folder))
 
 
+def test_later_batches_write_no_earlier_rows_again(spark, tmp_path):
+    static = Inputs.read(spark, data_dir("odd"))
+    store = LineStore(spark, static, str(tmp_path / "log"))
+    for i in range(2):
+        store.apply(static.offer_lines.where(f"row_no % 2 = {i}"), i, report=False, requests=False)
+    registered = static.offer_lines.join(static.offer_files, "offer_id", "left_semi").where("row_no IS NOT NULL")
+    assert spark.read.parquet(store.path("raw")).count() == registered.count()
+
+
 def test_upserted_reports_equal_batch_report(spark):
     folder = data_dir("odd")
     got = jobs.upsert_offer_reports(spark, folder)
