@@ -97,6 +97,16 @@ def test_later_batches_write_no_earlier_rows_again(spark, tmp_path):
     assert spark.read.parquet(store.path("raw")).count() == registered.count()
 
 
+def test_stored_lines_are_read_without_a_shuffle(spark, streamed):
+    _, _, store = streamed
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = store.typed_lines()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_upserted_reports_equal_batch_report(spark):
     folder = data_dir("odd")
     got = jobs.upsert_offer_reports(spark, folder)
