@@ -47,7 +47,7 @@ class MarketReports:
         """
         s = Screening(inputs, self.params)
         columns = self._offered.current("rows").columns
-        new = stored(rep.offered_listings(s.clean, s.listings, s.summary).select(columns), "offered_listings")
+        new = stored(rep.offered_listings(s.clean, s.listings).select(columns), "offered_listings")
         # rows hold a map, which can't be compared; their digest stands for them
         digest = F.sha2(F.to_json(F.struct(*columns)), 256).alias("digest")
         counts = [

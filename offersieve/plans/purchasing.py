@@ -33,7 +33,7 @@ def cheapest_sources(t: Inputs, params: Params | None = None) -> DataFrame:
     )
     cost = F.col("price").cast("double") * F.col("rate")
     candidates = (
-        rep.offered_listings(current.clean, current.listings, current.summary)
+        rep.offered_listings(current.clean, current.listings)
         .where("price > 0")
         .select("offer_id", "first_row_no", "barcode", "listing_id", "qty", "price")
         .join(latest.join(rates, "offer_id"), "offer_id")

@@ -103,6 +103,18 @@ def test_lines_are_typed_with_one_shuffle_however_many_files_there_are(spark, no
     assert "SortMergeJoin" in plan and not any("row_no" in line for line in exchanges)
 
 
+def test_clean_rows_are_joined_once_for_the_report(spark, no_broadcasts):
+    # the first description is with the rows already, and market rows are joined to the pairs
+    plan = _plan_text(Screening.read(spark, data_dir("sf0.01")).report)
+    assert "Exchange hashpartitioning(barcode" in plan and "Exchange hashpartitioning(offer_id" not in plan
+
+
+def test_unparseable_cells_are_counted_only_where_they_are_reported(spark):
+    folder = data_dir("sf0.001")
+    assert "bad_price" not in Screening.read(spark, folder).groups.columns
+    assert "bad_price" in Screening.read(spark, folder, count_bad=True).groups.columns
+
+
 def test_stored_lines_are_typed_without_a_shuffle(spark):
     typed = Screening(Screening.read(spark, data_dir("sf0.01")).inputs, single=True).typed
     assert "Exchange hashpartitioning(offer_id" in _plan_text(typed) and "row_no" not in "".join(
