@@ -109,6 +109,13 @@ def test_clean_rows_are_joined_once_for_the_report(spark, no_broadcasts):
     assert "Exchange hashpartitioning(barcode" in plan and "Exchange hashpartitioning(offer_id" not in plan
 
 
+def test_missing_barcodes_are_ranked_without_merging_texts(spark, monkeypatch):
+    columns = set()
+    monkeypatch.setattr(pipeline, "stored", lambda df, *_, store=pipeline.stored, **options: columns.update(df.columns) or store(df, *_, **options))
+    analytics.missing_barcode_priority(spark, data_dir("sf0.01"))
+    assert "barcode" in columns and not columns & {"description", "any_description", "extras"}
+
+
 def test_unparseable_cells_are_counted_only_where_they_are_reported(spark):
     folder = data_dir("sf0.001")
     assert "bad_price" not in Screening.read(spark, folder).groups.columns
